@@ -31,18 +31,19 @@ def feature_name(column: str) -> str:
 
 
 def feature_deviations(profiles: DataFrame, features: tuple[str, ...]) -> dict[str, float]:
-    """Sample standard deviation of each feature over all rows (one aggregate row)."""
-    row = profiles.agg(*[F.stddev_samp(c).alias(c) for c in features]).first()
-    return {c: row[c] for c in features}
+    """Row count (as ``_rows``) and the sample standard deviation of each feature, in one aggregate."""
+    row = profiles.agg(F.count(F.lit(1)).alias("_rows"), *[F.stddev_samp(c).alias(c) for c in features]).first()
+    return {"_rows": row["_rows"], **{c: row[c] for c in features}}
 
 
-def scale_features(profiles: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def scale_features(profiles: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
+                   devs: dict[str, float] | None = None) -> DataFrame:
     """Add ``f_<feature>``: each feature divided by its sample deviation, without centring.
 
     A feature whose deviation is 0, or undefined for a single row, is 0 on
     every row.  Zero stays zero and signs are kept.
     """
-    devs = feature_deviations(profiles, spec.features)
+    devs = devs or feature_deviations(profiles, spec.features)
     cols = {}
     for c in spec.features:
         s = devs[c]
@@ -75,26 +76,35 @@ class ClusterStat:
     mean_order: float
 
 
-def _assignment_pass(points, cols, centers, prev_centers, order_col):
+def _assignment_pass(points, cols, centers, order_col):
+    """Sizes and means of the clusters made by the nearest of ``centers``, as one global aggregate row.
+
+    Conditional aggregates (k times a few columns) avoid a grouped shuffle:
+    each task folds its rows into one partial row.
+    """
     norm2 = reduce(add, [F.col(c) * F.col(c) for c in cols])
-    assign = nearest_center(cols, centers)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(norm2).alias("q"), F.avg(order_col).alias("o")]
-    aggs += [F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)]
-    if prev_centers is not None:
-        changed = (assign != nearest_center(cols, prev_centers)).cast("long")
-        aggs.append(F.sum(changed).alias("changed"))
-    else:
-        aggs.append(F.lit(None).cast("long").alias("changed"))
-    rows = points.groupBy(assign.alias("i")).agg(*aggs).collect()
+    with_a = points.withColumn("_a", nearest_center(cols, centers))
+    aggs = []
+    for i in range(len(centers)):
+        mine = F.col("_a") == i
+        aggs += [
+            F.count_if(mine).alias(f"n{i}"),
+            F.avg(F.when(mine, norm2)).alias(f"q{i}"),
+            F.avg(F.when(mine, F.col(order_col))).alias(f"o{i}"),
+            *[F.avg(F.when(mine, F.col(c))).alias(f"m{i}_{j}") for j, c in enumerate(cols)],
+        ]
+    row = with_a.agg(*aggs).first()
     return {
-        r["i"]: (
-            ClusterStat(r["i"], r["n"], [r[f"m{j}"] for j in range(len(cols))], r["q"], r["o"]),
-            r["changed"],
-        )
-        for r in rows
+        i: ClusterStat(i, row[f"n{i}"], [row[f"m{i}_{j}"] for j in range(len(cols))], row[f"q{i}"], row[f"o{i}"])
+        for i in range(len(centers))
+        if row[f"n{i}"]
     }
 
 
+def _same_point(a: list[float], b: list[float], rel: float = 1e-9) -> bool:
+    return all(abs(x - y) <= rel * max(1.0, abs(x), abs(y)) for x, y in zip(a, b))
+
+
 def _farthest_point(points, cols, centers):
     dist = F.array_min(F.array(*[squared_distance(cols, c) for c in centers]))
     row = points.agg(F.max_by(F.array(*[F.col(c) for c in cols]), dist).alias("p")).first()
@@ -103,39 +113,35 @@ def _farthest_point(points, cols, centers):
 
 def lloyd_refine(points: DataFrame, cols: list[str], centers: list[list[float]], k: int, order_col: str,
                  max_iter: int = 100) -> list[ClusterStat]:
-    """Lloyd passes from ``centers`` until the assignment no longer changes.
+    """Lloyd passes from ``centers`` until each centre is the mean of the points nearest to it.
 
-    At the end every point is nearest to the mean of its own cluster.  An
-    empty cluster is reseeded with the point farthest from its centre while
-    at least ``k`` distinct points exist, so k non-empty clusters come out
-    whenever the data allows.  Each pass is one aggregate of at most k rows.
+    That is the fixed point: every point is nearest to its own cluster's
+    mean.  After MLlib's fit one pass usually confirms it.  An empty cluster
+    is reseeded with the point farthest from its centre while at least ``k``
+    distinct points exist, so k non-empty clusters come out whenever the
+    data allows.  Each pass is one aggregate returning a single row.
     """
     current = [list(map(float, c)) for c in centers]
-    previous = None
     enough_points = None
-    stats = {}
+    stats: dict[int, ClusterStat] = {}
     for _ in range(max_iter):
-        stats = _assignment_pass(points, cols, current, previous, order_col)
-        changed = sum((ch or 0) for _, ch in stats.values())
-        if previous is not None and changed == 0 and len(stats) == len(current):
-            break
-        means = [stats[i][0].center if i in stats else None for i in range(len(current))]
-        if any(m is None for m in means):
+        stats = _assignment_pass(points, cols, current, order_col)
+        if len(stats) < len(current):
             if enough_points is None:
                 enough_points = points.select(*cols).distinct().limit(k).count() >= k
-            present = [m for m in means if m is not None]
+            present = [stats[i].center for i in sorted(stats)]
             if enough_points:
                 while len(present) < k:
                     present.append(_farthest_point(points, cols, present))
-            previous, current = None, present
+            current = present
             continue
-        previous, current = current, means
-    # The centres are the ones the final assignment was made with, which are
-    # the means of that assignment; sizes and norms come from the same pass.
-    return [
-        ClusterStat(i, st.size, current[i], st.mean_norm2, st.mean_order)
-        for i, (st, _) in sorted(stats.items())
-    ]
+        means = [stats[i].center for i in range(len(current))]
+        if all(_same_point(m, c) for m, c in zip(means, current)):
+            break
+        current = means
+    # Centres are the ones the final assignment was made with, equal to its
+    # means; sizes and norms come from the same pass.
+    return [ClusterStat(i, st.size, current[i], st.mean_norm2, st.mean_order) for i, st in sorted(stats.items())]
 
 
 @dataclass
@@ -193,8 +199,11 @@ def silhouette_score_expr(result: Clustering) -> Column:
     return score
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
 def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_SPEC,
-                  order_col: str = "avg_co2") -> Clustering:
+                  order_col: str = "avg_co2", rows: int | None = None) -> Clustering:
     """Fit k-means on the feature columns and label every row with an ordered ``cluster``.
 
     MLlib's k-means (seed and iteration limit from ``spec``) gives the
@@ -204,10 +213,14 @@ def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_
     not depend on how the input happened to be split.
     """
     spark = points.sparkSession
+    if rows is None:
+        rows = points.count()
+    # About ROWS_PER_FIT_PARTITION points per task: small batches avoid
+    # per-task overhead in every iteration, large tables still spread out.
+    parts = max(1, min(shuffle_partitions(spark), -(-rows // ROWS_PER_FIT_PARTITION)))
     fit_input = (
         VectorAssembler(inputCols=cols, outputCol="_features")
-        .transform(points.repartition(shuffle_partitions(spark), *DEFAULT_SPEC.entity)
-                   .sortWithinPartitions(*DEFAULT_SPEC.entity))
+        .transform(points.repartition(parts, *DEFAULT_SPEC.entity).sortWithinPartitions(*DEFAULT_SPEC.entity))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
@@ -233,11 +246,12 @@ def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_
 
 def cluster_profiles(complete: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Clustering | None:
     """Cluster complete profiles into ``spec.k`` tiers; ``None`` when fewer than k profiles exist."""
-    if complete.limit(spec.k).count() < spec.k:
+    devs = feature_deviations(complete, spec.features)
+    if devs["_rows"] < spec.k:
         return None
-    scaled = scale_features(complete, spec)
+    scaled = scale_features(complete, spec, devs)
     cols = [feature_name(c) for c in spec.features]
-    return kmeans_assign(scaled, cols, spec)
+    return kmeans_assign(scaled, cols, spec, rows=devs["_rows"])
 
 
 def empty_assignments(complete: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ folder, and returns the table it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ from paneltide.streaming.jobs import (
 )
 
 MESSAGES_FILE = "emission_messages.parquet"
+# Batches of the daily replay clustered at the same time.
+DAY_WORKERS = 4
 # Day 0 of the daily replay: 2026-03-02 (UTC), as days since 1970-01-01.
 REPLAY_ORIGIN_DAY = (dt.date(2026, 3, 2) - dt.date(1970, 1, 1)).days
 
@@ -160,13 +163,17 @@ def daily_batch_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_decoded") > 0) & valid_code(spec.code, spec.invalid_codes)
     )
     profiles = min_support(profiles, spec)
-    parts = []
-    for day in days:
+
+    def cluster_day(day: int) -> DataFrame | None:
         complete = profiles.where(F.col("batch_id") == day).where(profile_is_complete()).select(*PROFILE_COLUMNS)
         result = cluster_profiles(complete, spec)
         if result is None:
-            continue
-        parts.append(result.assignments.select(F.lit(day).cast("int").alias("batch_id"), *PROFILE_COLUMNS, "cluster"))
+            return None
+        return result.assignments.select(F.lit(day).cast("int").alias("batch_id"), *PROFILE_COLUMNS, "cluster")
+
+    # Days are independent batches, so their fits run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(days), DAY_WORKERS))) as pool:
+        parts = [p for p in pool.map(cluster_day, days) if p is not None]
     if not parts:
         return _empty_stream_assignments(spark)
     out = parts[0]

@@ -43,3 +43,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a batch input that has fewer splits than the cluster has cores.
+
+    A file stored as one block (one Parquet row group, one gzip file) is read
+    by a single task; CPU-heavy parsing after it then runs on one core.  An
+    input that already has enough splits is returned unchanged, so large
+    tables are never shuffled by this.
+    """
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

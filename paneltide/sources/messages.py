@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from paneltide.session import spread
 from paneltide.spec import DEFAULT_TOPIC, MEASURES, PANEL_COLUMNS
 
 # The fixed seven-field schema a message is parsed against.
@@ -64,22 +65,22 @@ def _finite(c: Column) -> Column:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Parse every record and add ``_reason``: NULL for a usable record, else why it is dropped.
+    """Parse every record once and add ``_reason``: NULL for a usable record, else why it is dropped.
 
     Reasons, first match wins: ``empty`` (NULL, no bytes or only white space),
     ``not_object`` (not one complete JSON object), ``no_country`` (country
     absent, null or not a string) and ``bad_year`` (year absent, null, not an
     integer or outside int range).  The parse is Spark's ``from_json`` with
     partial results, so a bad field only nulls that field; the bare token
-    NaN is accepted.
+    NaN is accepted.  Text, parse and classification are separate
+    projections, so each record's text is decoded and parsed once.
     """
-    text = value_text()
-    parsed = records.withColumns(
+    text = spread(records).withColumn("_text", value_text())
+    parsed = text.withColumns(
         {
-            "_text": text,
-            "_row": F.from_json(text, PANEL_SCHEMA),
+            "_row": F.from_json(F.col("_text"), PANEL_SCHEMA),
             "_shape": F.from_json(
-                text, _SHAPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}
+                F.col("_text"), _SHAPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}
             ),
         }
     )
@@ -107,6 +108,31 @@ def _panel_fields() -> list[Column]:
     ]
 
 
+def _emit(when: Column, fields: list[Column]) -> Column:
+    """Zero or one output row per input row, as a generator.
+
+    A generator is not a filter, so the optimizer cannot push the
+    classification below the repartition that spreads the parsing.
+    """
+    return F.inline(F.filter(F.array(F.struct(*fields)), lambda _: when))
+
+
+def kept_rows(classified: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Typed panel rows of the usable records of a ``classify_records`` result."""
+    return classified.select(_emit(F.col("_reason").isNull(), [F.col(k).alias(k) for k in keep] + _panel_fields()))
+
+
+def dropped_rows(classified: DataFrame) -> DataFrame:
+    """The dropped records of a ``classify_records`` result, with reason and text."""
+    return classified.select(
+        _emit(
+            F.col("_reason").isNotNull(),
+            [F.col("partition"), F.col("offset"), F.col("timestamp"),
+             F.col("_reason").alias("reason"), F.col("_text").alias("value_text")],
+        )
+    )
+
+
 def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Typed panel rows from topic records, one per usable record.
 
@@ -114,24 +140,12 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     non-number become NULL.  A bare NaN code is kept as the five characters
     ``"NaN"`` (quotes included), which the cleaning rules then reject.
     """
-    cols = [F.col(k) for k in keep] + _panel_fields()
-    out = classify_records(records).where(F.col("_reason").isNull()).select(*cols)
-    return out.select(*keep, "country", "year", "iso_code", *MEASURES)
+    return kept_rows(classify_records(records), keep)
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """The records the decoder drops, with the reason and the value as text."""
-    return (
-        classify_records(records)
-        .where(F.col("_reason").isNotNull())
-        .select(
-            "partition",
-            "offset",
-            "timestamp",
-            F.col("_reason").alias("reason"),
-            F.col("_text").alias("value_text"),
-        )
-    )
+    return dropped_rows(classify_records(records))
 
 
 def json_encode(df: DataFrame, columns: tuple[str, ...] = PANEL_COLUMNS) -> DataFrame:
