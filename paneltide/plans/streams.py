@@ -86,6 +86,13 @@ def stream_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark, "statistics", cols)
 
 
+def stream_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's log: one row per micro-batch with its counts, status, silhouette and timing."""
+    store = _run(spark, "stream-batch-log",
+                 lambda st, cp: clustering_stream(_records_stream(spark, data_dir), st, cp))
+    return store.read(spark, "batch_log")
+
+
 def ingest_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream decoded topic records into a panel table exactly once; dropped records go to quarantine."""
     store = _run(spark, "ingest", lambda st, cp: ingest_stream(_records_stream(spark, data_dir), st, cp))
