@@ -202,6 +202,17 @@ def silhouette_score_expr(result: Clustering) -> Column:
 ROWS_PER_FIT_PARTITION = 200_000
 
 
+def assemble_features(df: DataFrame, cols: list[str], out: str = "_features") -> DataFrame:
+    """Add the feature vector MLlib fits on, built from ``cols`` in order."""
+    return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
+
+
+def order_clusters(stats: list[ClusterStat]) -> dict[int, int]:
+    """Number the non-empty clusters from 0 by ascending mean of the ordering column (ties by raw id)."""
+    ordered = sorted(stats, key=lambda s: (s.mean_order, s.index))
+    return {s.index: rank for rank, s in enumerate(ordered)}
+
+
 def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_SPEC,
                   order_col: str = "avg_co2", rows: int | None = None) -> Clustering:
     """Fit k-means on the feature columns and label every row with an ordered ``cluster``.
@@ -218,11 +229,9 @@ def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_
     # About ROWS_PER_FIT_PARTITION points per task: small batches avoid
     # per-task overhead in every iteration, large tables still spread out.
     parts = max(1, min(shuffle_partitions(spark), -(-rows // ROWS_PER_FIT_PARTITION)))
-    fit_input = (
-        VectorAssembler(inputCols=cols, outputCol="_features")
-        .transform(points.repartition(parts, *DEFAULT_SPEC.entity).sortWithinPartitions(*DEFAULT_SPEC.entity))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    fit_input = assemble_features(
+        points.repartition(parts, *DEFAULT_SPEC.entity).sortWithinPartitions(*DEFAULT_SPEC.entity), cols
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(
             k=spec.k, seed=spec.seed, maxIter=spec.max_iter, featuresCol="_features",
@@ -232,8 +241,7 @@ def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_
         stats = lloyd_refine(fit_input, cols, centers, spec.k, order_col, spec.max_iter)
     finally:
         fit_input.unpersist()
-    ordered = sorted(stats, key=lambda s: (s.mean_order, s.index))
-    rank_of = {s.index: r for r, s in enumerate(ordered)}
+    rank_of = order_clusters(stats)
     final_centers = {s.index: s.center for s in stats}
     idx = sorted(final_centers)
     raw = nearest_center(cols, [final_centers[i] for i in idx])

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paneltide.spec import DEFAULT_SPEC, PROFILE_COLUMNS, PanelSpec
 
 
+def recent_average(measure: str = "co2", since: int = 2010, period: str = "year") -> Column:
+    """Mean of ``measure`` over periods from ``since`` on; NULL when there is none."""
+    return F.avg(F.when(F.col(period) >= since, F.col(measure)))
+
+
 def profile_aggregates(spec: PanelSpec = DEFAULT_SPEC) -> list:
     """The aggregate expressions of a profile, in one pass.
 
@@ -23,9 +28,7 @@ def profile_aggregates(spec: PanelSpec = DEFAULT_SPEC) -> list:
         F.count(F.lit(1)).alias("data_points"),
         F.min(spec.period).alias("first_year"),
         F.max(spec.period).alias("last_year"),
-        F.avg(F.when(F.col(spec.period) >= spec.recent_since, F.col(spec.recent_measure))).alias(
-            "avg_co2_recent"
-        ),
+        recent_average(spec.recent_measure, spec.recent_since, spec.period).alias("avg_co2_recent"),
     ]
 
 
