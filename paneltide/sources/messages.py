@@ -198,6 +198,7 @@ def topic_scan(
     starting_offsets: str = "earliest",
     stream: bool = True,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a topic from the earliest offset, as a stream (default) or a batch.
 
@@ -205,16 +206,20 @@ def topic_scan(
     Parquet files of records with the Kafka source columns; ``file_name``
     restricts the read to files with that name.  A file source keeps its
     progress in the stream's checkpoint, so a restart resumes without repeats.
+    ``min_partitions`` asks the Kafka source to split topic partitions so
+    that parsing runs on at least that many tasks.
     """
     if servers:
         reader = spark.readStream if stream else spark.read
-        return (
+        reader = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .load()
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
+        return reader.load()
     if not folder:
         raise ValueError("give Kafka servers or a folder holding the topic's records")
     if stream:

@@ -81,6 +81,46 @@ def current_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _snapshot_table(table: str) -> str:
+    return f"{table}_snapshot"
+
+
+def compact(spark: SparkSession, store: ParquetResultStore, table: str, keys: list[str]) -> int | None:
+    """Write the current rows of a changed-rows log as a new snapshot version.
+
+    The snapshot goes to ``<table>_snapshot/upto=<last batch>``; readers take
+    the newest snapshot plus the log's later batches, so reading no longer
+    scans every batch ever written.  Earlier versions stay in place, so a
+    reader that started before the compaction is unaffected.  Returns the
+    last batch id covered, or ``None`` for an empty log.
+    """
+    log = _log_since_snapshot(spark, store, table)
+    upto = log.agg(F.max("batch_id").alias("b")).first()["b"]
+    if upto is None:
+        return None
+    current = current_rows(log, keys)
+    current.write.mode("overwrite").parquet(f"{store.path(_snapshot_table(table))}/upto={int(upto)}")
+    return int(upto)
+
+
+def _log_since_snapshot(spark: SparkSession, store: ParquetResultStore, table: str) -> DataFrame:
+    """Newest snapshot rows (as batch ``upto``) together with the log's later batches."""
+    log = store.read(spark, table)
+    snap_table = _snapshot_table(table)
+    if not store.exists(spark, snap_table):
+        return log
+    snaps = spark.read.parquet(store.path(snap_table))
+    upto = snaps.agg(F.max("upto").alias("u")).first()["u"]
+    latest = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    latest = latest.withColumn("batch_id", F.col("batch_id").cast("int")).select(*log.columns)
+    return latest.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def read_current(spark: SparkSession, store: ParquetResultStore, table: str, keys: list[str]) -> DataFrame:
+    """The latest version of every key of a changed-rows table, starting from its newest snapshot."""
+    return current_rows(_log_since_snapshot(spark, store, table), keys)
+
+
 def upsert_stream(records: DataFrame, store: ParquetResultStore, checkpoint: str,
                   trigger: str | None = None) -> StreamingQuery:
     """Keep one current row per (country, year): the record with the newest timestamp wins.
@@ -101,7 +141,7 @@ def upsert_stream(records: DataFrame, store: ParquetResultStore, checkpoint: str
 
 def read_upserted_panel(spark: SparkSession, store: ParquetResultStore) -> DataFrame:
     """The current panel of ``upsert_stream``: one row per (country, year)."""
-    rows = current_rows(store.read(spark, "upserts"), ["country", "year"])
+    rows = read_current(spark, store, "upserts", ["country", "year"])
     return rows.select(
         "country", "year", "w.iso_code", *[f"w.{m}" for m in MEASURES],
         "w.partition", "w.offset", "w.timestamp", "records",
@@ -119,7 +159,7 @@ def running_profiles_stream(records: DataFrame, store: ParquetResultStore, check
 def read_running_profiles(spark: SparkSession, store: ParquetResultStore,
                           spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Current running profiles after the minimum-support rule."""
-    return min_support(current_rows(store.read(spark, "profiles"), list(spec.entity)), spec).select(*PROFILE_COLUMNS)
+    return min_support(read_current(spark, store, "profiles", list(spec.entity)), spec).select(*PROFILE_COLUMNS)
 
 
 def utc_day_batch(ts: Column, origin_day: int) -> Column:

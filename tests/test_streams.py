@@ -146,3 +146,25 @@ def test_daily_clustering_only_for_clustered_days(spark, sf0001):
             if r["batch_id"] == d:
                 sizes[r["cluster"]] = sizes.get(r["cluster"], 0) + 1
         assert set(sizes) <= {0, 1, 2}
+
+
+def test_compaction_keeps_the_current_table(spark, sf0001):
+    from paneltide.streaming.jobs import compact, read_upserted_panel, upsert_stream
+
+    records = spark.read.parquet(f"{sf0001}/emission_messages.parquet")
+    work = tempfile.mkdtemp(prefix="compact-")
+    source = f"{work}/topic"
+    parts = sorted(r["partition"] for r in records.select("partition").distinct().collect())
+    store = ParquetResultStore(f"{work}/tables")
+    checkpoint = f"{work}/checkpoint"
+    # Two rounds of files with a compaction in between.
+    records.where(F.col("partition").isin(parts[:2])).write.mode("append").parquet(source)
+    run_to_completion(upsert_stream(topic_scan(spark, folder=source, max_files_per_trigger=1), store, checkpoint))
+    before = sorted(tuple(r) for r in read_upserted_panel(spark, store).collect())
+    assert compact(spark, store, "upserts", ["country", "year"]) is not None
+    assert sorted(tuple(r) for r in read_upserted_panel(spark, store).collect()) == before
+    records.where(F.col("partition").isin(parts[2:])).write.mode("append").parquet(source)
+    run_to_completion(upsert_stream(topic_scan(spark, folder=source, max_files_per_trigger=1), store, checkpoint))
+    after = read_upserted_panel(spark, store)
+    fresh = streams.upsert_panel_from_stream(spark, sf0001)
+    assert sorted(tuple(r) for r in after.collect()) == sorted(tuple(r) for r in fresh.collect())
