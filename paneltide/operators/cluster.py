@@ -245,9 +245,8 @@ def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_
     final_centers = {s.index: s.center for s in stats}
     idx = sorted(final_centers)
     raw = nearest_center(cols, [final_centers[i] for i in idx])
-    label = F.lit(None).cast("int")
-    for pos, i in enumerate(idx):
-        label = F.when(raw == pos, F.lit(rank_of[i])).otherwise(label)
+    # The nearest centre is computed once; its position maps to the ordered id.
+    label = F.element_at(F.array(*[F.lit(rank_of[i]) for i in idx]), raw + 1)
     assignments = points.withColumn("cluster", label.cast("int"))
     return Clustering(assignments, stats, cols, rank_of)
 
