@@ -168,3 +168,30 @@ def test_compaction_keeps_the_current_table(spark, sf0001):
     after = read_upserted_panel(spark, store)
     fresh = streams.upsert_panel_from_stream(spark, sf0001)
     assert sorted(tuple(r) for r in after.collect()) == sorted(tuple(r) for r in fresh.collect())
+
+
+def test_each_gate_skips_its_batch(spark):
+    from paneltide.streaming.batch import cluster_batch
+
+    schema = "country string, year int, iso_code string, population double, gdp double, co2 double, co2_per_capita double"
+
+    # Made-up entities, five recent years each.
+    def rows(name, code, gdp=1.0, scale=1.0):
+        return [(name, 2010 + i, code, scale * (1.0 + i), gdp, scale * (2.0 + i), 0.5 * scale) for i in range(5)]
+
+    cases = {
+        "empty": [],
+        "no_clean_rows": rows("Region", None) + rows("Group", "NaN"),
+        "few_entities": rows("A", "A1") + rows("B", "B1"),
+        "few_complete": rows("A", "A1") + rows("B", "B1") + rows("C", "C1", gdp=None),
+    }
+    for status, data in cases.items():
+        result = cluster_batch(spark.createDataFrame(data, schema), 0)
+        assert result.outcome.status == status
+        assert result.statistics is None
+    same = cluster_batch(spark.createDataFrame(rows("A", "A1") + rows("B", "B1") + rows("C", "C1"), schema), 0)
+    assert same.outcome.status == "degenerate" and same.statistics is None
+    data = rows("A", "A1") + rows("B", "B1", scale=3.0) + rows("C", "C1", scale=9.0)
+    ok = cluster_batch(spark.createDataFrame(data, schema), 0)
+    assert ok.outcome.status == "clustered" and ok.outcome.entities == 3
+    assert sorted(r["cluster"] for r in ok.clustering.assignments.collect()) == [0, 1, 2]
