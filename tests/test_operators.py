@@ -8,7 +8,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from paneltide.operators import explore
 from paneltide.operators.clean import clean_panel, complete_cases, period_range
