@@ -117,6 +117,21 @@ def batch_quality_history(stats: DataFrame) -> DataFrame:
     )
 
 
+def stored_cluster_legend(stats: DataFrame, names: tuple[str, ...] = ("Low", "Mid", "High")) -> DataFrame:
+    """Per stored batch and cluster (latest write): tier name, size and mean CO2."""
+    tier_names = F.array(*[F.lit(n) for n in names])
+    tier = F.coalesce(
+        F.try_element_at(tier_names, F.col("cluster") + 1),
+        F.concat(F.lit("tier_"), F.col("cluster").cast("string")),
+    )
+    return (
+        latest_writes(stats)
+        .where(F.col("cluster").isNotNull())
+        .select("batch_id", "cluster", tier.alias("tier"), "num_countries", "avg_co2_cluster", "processing_time")
+        .orderBy("batch_id", "cluster")
+    )
+
+
 def country_tier_history(assignments: DataFrame) -> DataFrame:
     """Per country and code: batches seen, rows per tier, latest tier and first/last write.
 
