@@ -189,7 +189,8 @@ def test_each_gate_skips_its_batch(spark):
         assert result.outcome.status == status
         assert result.statistics is None
     same = cluster_batch(spark.createDataFrame(rows("A", "A1") + rows("B", "B1") + rows("C", "C1"), schema), 0)
-    assert same.outcome.status == "degenerate" and same.statistics is None
+    assert same.outcome.status == "clustered" and same.outcome.silhouette is None
+    assert {r["cluster"] for r in same.clustering.assignments.collect()} == {0}
     data = rows("A", "A1") + rows("B", "B1", scale=3.0) + rows("C", "C1", scale=9.0)
     ok = cluster_batch(spark.createDataFrame(data, schema), 0)
     assert ok.outcome.status == "clustered" and ok.outcome.entities == 3
