@@ -16,19 +16,22 @@ from paneltide.functions.missing import raw_cell
 from paneltide.spec import PANEL_COLUMNS, RAW_MISSING_TOKENS
 
 
-def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None,
+             multiline: bool = False) -> DataFrame:
     """Read a CSV with a header, every column as text.
 
-    Quoted fields may hold commas, quotes (doubled) and line breaks.  Empty
-    cells read as NULL, which the operators treat like every other missing
-    token.  A missing file raises ``FileNotFoundError``.
+    Quoted fields may hold commas and quotes (doubled).  Line breaks inside
+    quoted fields need ``multiline=True``, which makes each file a single,
+    unsplittable task, so it is off by default.  Empty cells read as NULL,
+    which the operators treat like every other missing token.  A missing
+    file raises ``FileNotFoundError``.
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
     )
     if columns:
@@ -118,7 +121,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
     )
 
 
-def panel_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def panel_csv_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a reduced panel CSV written by ``csv_sink`` back with its seven types."""
     schema = (
         "country string, year int, iso_code string, population double, gdp double, "
@@ -128,7 +131,7 @@ def panel_csv_scan(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .schema(schema)
         .csv(path)
     )

@@ -60,3 +60,9 @@ def test_reduction_job_writes_csv_and_summarises(spark):
 def test_missing_raw_file_is_reported(spark):
     with pytest.raises(FileNotFoundError):
         csv_scan(spark, "/nonexistent/folder/raw.csv")
+
+
+def test_line_breaks_inside_quotes_need_multiline(spark):
+    path = write_csv(HEADER + '"Two\nLines",1950,TL,1,2,x,3,4\nPlain,1951,PL,1,2,x,3,4\n')
+    rows = sorted(tuple(r) for r in reduce_raw(csv_scan(spark, path, multiline=True)).collect())
+    assert [r[0] for r in rows] == ["Plain", "Two\nLines"]
