@@ -10,7 +10,6 @@ folder, and returns the table it wrote.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,10 @@ from pyspark.sql import functions as F
 from paneltide.functions.missing import valid_code
 from paneltide.operators.clean import clean_panel
 from paneltide.operators.cluster import cluster_profiles, empty_assignments
+from paneltide.operators.grouped_kmeans import kmeans_by_group
 from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates, supported_profiles
 from paneltide.plans.raw import RAW
-from paneltide.session import checkpoint_root, read_table, scratch_path
+from paneltide.session import read_table, scratch_path
 from paneltide.sources.messages import classify_records, topic_scan
 from paneltide.sources.raw import raw_scan, reduce_raw
 from paneltide.sources.results import ParquetResultStore
@@ -38,8 +38,6 @@ from paneltide.streaming.jobs import (
 )
 
 MESSAGES_FILE = "emission_messages.parquet"
-# Batches of the daily replay clustered at the same time.
-DAY_WORKERS = 4
 # Day 0 of the daily replay: 2026-03-02 (UTC), as days since 1970-01-01.
 REPLAY_ORIGIN_DAY = (dt.date(2026, 3, 2) - dt.date(1970, 1, 1)).days
 
@@ -157,36 +155,18 @@ def daily_batch_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_batch_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each UTC publish day's batch on its own, as the stream would.
 
-    Per-day profiles come from one aggregate that is checkpointed; each day
-    whose gates pass is then clustered separately, like a ``foreachBatch``
-    call, and the per-day results are combined.
+    Every day is its own k-means problem (deviations, centres and cluster
+    order all within the day), but all days are solved together: the
+    per-day profiles come from one parse and one aggregate, and each Lloyd
+    pass is one grouped aggregate over every day at once.  A day is
+    clustered exactly when its gates say so: at least k complete profiles.
     """
     spec = DEFAULT_SPEC
-    checkpoint_root(spark)
-    groups = _daily_profile_groups(read_table(spark, data_dir, "emission_messages")).checkpoint(eager=True)
-    gates = _gates(groups)
-    days = [r["batch_id"] for r in gates.where(F.col("status") == "clustered").select("batch_id").collect()]
-    profiles = groups.where(
-        (F.col("_decoded") > 0) & valid_code(spec.code, spec.invalid_codes)
-    )
-    profiles = min_support(profiles, spec)
-
-    def cluster_day(day: int) -> DataFrame | None:
-        complete = profiles.where(F.col("batch_id") == day).where(profile_is_complete()).select(*PROFILE_COLUMNS)
-        result = cluster_profiles(complete, spec)
-        if result is None:
-            return None
-        return result.assignments.select(F.lit(day).cast("int").alias("batch_id"), *PROFILE_COLUMNS, "cluster")
-
-    # Days are independent batches, so their fits run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(days), DAY_WORKERS))) as pool:
-        parts = [p for p in pool.map(cluster_day, days) if p is not None]
-    if not parts:
-        return _empty_stream_assignments(spark)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    groups = _daily_profile_groups(read_table(spark, data_dir, "emission_messages"))
+    profiles = min_support(groups.where((F.col("_decoded") > 0) & valid_code(spec.code, spec.invalid_codes)), spec)
+    complete = profiles.where(profile_is_complete()).select("batch_id", *PROFILE_COLUMNS)
+    result = kmeans_by_group(complete, "batch_id", list(spec.features), spec.k, "avg_co2", spec.max_iter)
+    return result.assignments.select(F.col("batch_id").cast("int"), *PROFILE_COLUMNS, "cluster")
 
 
 def raw_to_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
