@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from paneltide.session import checkpoint_root
 
@@ -80,11 +81,14 @@ class _Table:
     def attach(self, points: DataFrame, table: DataFrame, key: str) -> DataFrame:
         return points.join(F.broadcast(table) if self.small else table, key)
 
-    def settle(self, table: DataFrame) -> DataFrame:
-        """Materialise a pass's table and cut its lineage."""
+    def settle(self, table: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
+        """Materialise a pass's table and cut its lineage; also count the rows where ``flag`` holds."""
         if self.small:
-            return table.sparkSession.createDataFrame(table.collect(), table.schema)
-        return table.checkpoint(eager=True)
+            rows = table.collect()
+            flagged = sum(1 for r in rows if r[flag]) if flag else 0
+            return table.sparkSession.createDataFrame(rows, table.schema), flagged
+        table = table.checkpoint(eager=True)
+        return table, (table.where(F.col(flag)).count() if flag else 0)
 
 
 def scale_by_group(points: DataFrame, key: str, features: list[str], names: list[str],
@@ -100,9 +104,16 @@ def scale_by_group(points: DataFrame, key: str, features: list[str], names: list
         .agg(F.expr("count(1) AS _rows"), *[F.expr(f"stddev_samp({c}) AS _s{i}") for i, c in enumerate(features)])
         .where(F.col("_rows") >= min_rows)
         .drop("_rows")
-        .checkpoint(eager=True)
     )
-    groups = devs.count()
+    # One row per group: collected when there are few groups (it is
+    # broadcast then anyway), else checkpointed and counted.
+    first = devs.limit(BROADCAST_GROUPS + 1).collect()
+    if len(first) <= BROADCAST_GROUPS:
+        groups = len(first)
+        devs = points.sparkSession.createDataFrame(first, devs.schema)
+    else:
+        devs = devs.checkpoint(eager=True)
+        groups = devs.count()
     scaled = _Table(groups).attach(points, devs, key).selectExpr(
         *points.columns,
         *[f"CASE WHEN _s{i} IS NULL OR isnan(_s{i}) OR _s{i} = 0 THEN 0D ELSE {c} / _s{i} END AS {n}"
@@ -114,8 +125,9 @@ def scale_by_group(points: DataFrame, key: str, features: list[str], names: list
 def _seed(points: DataFrame, key: str, cols: list[str], k: int, table: _Table) -> DataFrame:
     """Farthest-first seeds: one row per group with k centres, absent ones NULL."""
     d = len(cols)
-    distinct = points.select(key, *cols).distinct().checkpoint(eager=True)
-    centers = table.settle(
+    distinct = points.select(key, *cols).distinct()
+    distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK) if table.small else distinct.checkpoint(eager=True)
+    centers, _ = table.settle(
         distinct.groupBy(key)
         .agg(F.expr(f"min({_point(cols)}) AS _p"))
         .selectExpr(key, *[f"_p.{c} AS {_center(0, i)}" for i, c in enumerate(cols)],
@@ -126,7 +138,7 @@ def _seed(points: DataFrame, key: str, cols: list[str], k: int, table: _Table) -
         # The chosen centres ride along in the aggregate; a group whose every
         # point is already a centre gets no new one.
         kept = [_center(m, i) for m in range(k) if m != j for i in range(d)]
-        centers = table.settle(
+        centers, _ = table.settle(
             table.attach(distinct, centers, key)
             .selectExpr("*", f"{gap} AS _gap")
             .groupBy(key)
@@ -135,6 +147,8 @@ def _seed(points: DataFrame, key: str, cols: list[str], k: int, table: _Table) -
             .selectExpr(key, *[(f"_p.{cols[i]}" if m == j else _center(m, i)) + f" AS {_center(m, i)}"
                                for m in range(k) for i in range(d)])
         )
+    # The seeds no longer depend on the cached points once collected.
+    distinct.unpersist()
     return centers
 
 
@@ -218,9 +232,8 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
     centers = _seed(work, key, names, k, table)
     passes, unsettled = 0, 0
     for _ in range(max_iter):
-        centers = table.settle(_lloyd_pass(work, centers, key, names, k, order_col, table))
+        centers, unsettled = table.settle(_lloyd_pass(work, centers, key, names, k, order_col, table), "_moved")
         passes += 1
-        unsettled = centers.where(F.col("_moved")).count()
         if unsettled == 0:
             break
     final = centers.selectExpr(key, *_centers(k, len(names)), *_ranks(k))
