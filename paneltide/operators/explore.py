@@ -14,6 +14,9 @@ from paneltide.functions.missing import is_missing
 from paneltide.operators.ranking import with_global_rank
 from paneltide.spec import PANEL_COLUMNS
 
+# Largest small per-group table broadcast to the rows it is joined with.
+BROADCAST_ROWS = 1_000_000
+
 
 def _inline(structs: list[Column]) -> Column:
     return F.inline(F.array(*structs))
@@ -239,6 +242,76 @@ def describe_measures(df: DataFrame, measures: tuple[str, ...] = ("co2_per_capit
     )
 
 
+def describe_measures_by_bin(df: DataFrame, measures: tuple[str, ...] = ("co2_per_capita", "co2", "gdp"),
+                             col: str = "year", width: int = 10,
+                             quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """``describe_measures`` within each right-closed period bin, for every measure with a value there.
+
+    Every step is distributed.  Values get global ranks over (bin, measure,
+    value); a table with one row per bin and measure holds its count,
+    moments and the start rank of its values, from which the ranks of the
+    order statistics follow.  The values at those ranks are picked in one
+    grouped aggregate and interpolated at position p * (n - 1).
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    schema = ("bin_lo int, bin_hi int, measure string, count bigint, mean double, std double, min double, "
+              + ", ".join(f"q{round(p * 100)} double" for p in quantiles) + ", max double")
+    anchor = min_value(df, col)
+    if anchor is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = bin_bounds(F.col(col), anchor, width)
+    values = F.array(*[F.struct(F.lit(i).alias("_pos"), F.lit(m).alias("measure"), _nan_free(df, m).alias("value"))
+                       for i, m in enumerate(measures)])
+    long = (
+        df.select(lo.alias("bin_lo"), hi.alias("bin_hi"), F.inline(values))
+        .where(F.col("bin_lo").isNotNull() & F.col("value").isNotNull())
+    )
+    keys = ["bin_lo", "_pos"]
+    # One row per bin and measure; the running count over that small table
+    # gives the rank where each group's values start.
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    groups = (
+        long.groupBy(*keys, "bin_hi", "measure")
+        .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+             F.min("value").alias("min"), F.max("value").alias("max"))
+        .withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    )
+    for i, p in enumerate(quantiles):
+        pos = F.lit(p) * (F.col("count") - 1)
+        groups = groups.withColumns({
+            f"_lo{i}": F.floor(pos).cast("long"),
+            f"_hi{i}": F.least(F.floor(pos).cast("long") + 1, F.col("count") - 1),
+            f"_f{i}": pos - F.floor(pos),
+        })
+    groups = groups.checkpoint(eager=True)
+    positions = groups.select(*keys, "_start", *[f"_{e}{i}" for i in range(len(quantiles)) for e in ("lo", "hi")])
+    if groups.count() <= BROADCAST_ROWS:
+        positions = F.broadcast(positions)
+    at = F.col("_rank") - F.col("_start")
+    wanted = F.lit(False)
+    for i in range(len(quantiles)):
+        wanted = wanted | (at == F.col(f"_lo{i}")) | (at == F.col(f"_hi{i}"))
+    picked = (
+        with_global_rank(long.select(*keys, "value"), [*keys, "value"])
+        .join(positions, keys)
+        .where(wanted)
+        .groupBy(*keys)
+        .agg(*[F.max(F.when(at == F.col(f"_{e}{i}"), F.col("value"))).alias(f"_v{e}{i}")
+               for i in range(len(quantiles)) for e in ("lo", "hi")])
+    )
+    qcols = []
+    for i, p in enumerate(quantiles):
+        a, b, f = F.col(f"_vlo{i}"), F.col(f"_vhi{i}"), F.col(f"_f{i}")
+        qcols.append(F.when(f == 0, a).otherwise(a + (b - a) * f).alias(f"q{round(p * 100)}"))
+    return (
+        groups.join(picked, keys)
+        .orderBy(*keys)
+        .select("bin_lo", "bin_hi", "measure", "count", "mean", "std", "min", *qcols, "max")
+    )
+
+
 def approx_describe_measures(df: DataFrame, measures: tuple[str, ...] = ("co2_per_capita", "co2", "gdp"),
                              accuracy: int = 10000) -> DataFrame:
     """As ``describe_measures`` with quartiles from ``percentile_approx`` (rank error <= 1/accuracy).

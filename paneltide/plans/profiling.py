@@ -170,6 +170,26 @@ FROM (SELECT CASE WHEN NOT isnan({m}) THEN {m} END AS v FROM emission_panel)"""
 )
 
 
+def describe_measures_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of three measures per ten-year bin, to see how the distributions shift."""
+    return explore.describe_measures_by_bin(_panel(spark, data_dir))
+
+
+DESCRIBE_MEASURES_BY_PERIOD_SQL = """
+WITH m AS (SELECT min(year) AS m FROM emission_panel),
+b AS (SELECT m + 10 * CAST(floor((year - m - 1) / 10.0) AS INTEGER) AS bin_lo, co2_per_capita, co2, gdp
+      FROM emission_panel, m WHERE year > m),
+l AS (""" + "\n      UNION ALL\n      ".join(
+    f"SELECT bin_lo, {i} AS pos, '{c}' AS measure, CASE WHEN NOT isnan({c}) THEN {c} END AS v FROM b"
+    for i, c in enumerate(("co2_per_capita", "co2", "gdp"))
+) + """)
+SELECT bin_lo, bin_lo + 10 AS bin_hi, measure, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM l WHERE v IS NOT NULL GROUP BY bin_lo, pos, measure ORDER BY bin_lo, pos
+"""
+
+
 def approx_describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of three measures with approximate quartiles, in one pass."""
     return explore.approx_describe_measures(_panel(spark, data_dir))
