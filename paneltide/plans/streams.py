@@ -20,7 +20,7 @@ from paneltide.operators.cluster import cluster_profiles, empty_assignments
 from paneltide.operators.grouped_kmeans import kmeans_by_group
 from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates, supported_profiles
 from paneltide.plans.raw import RAW
-from paneltide.session import read_table, scratch_path
+from paneltide.session import checkpoint_root, read_table, scratch_path
 from paneltide.sources.messages import classify_records, topic_scan
 from paneltide.sources.raw import raw_scan, reduce_raw
 from paneltide.sources.results import ParquetResultStore
@@ -162,7 +162,11 @@ def daily_batch_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered exactly when its gates say so: at least k complete profiles.
     """
     spec = DEFAULT_SPEC
-    groups = _daily_profile_groups(read_table(spark, data_dir, "emission_messages"))
+    # The per-day profile table is small and is materialised before it is
+    # filtered: otherwise the optimizer pushes the code and support filters
+    # down to the raw records, where they would parse each record again.
+    checkpoint_root(spark)
+    groups = _daily_profile_groups(read_table(spark, data_dir, "emission_messages")).checkpoint(eager=True)
     profiles = min_support(groups.where((F.col("_decoded") > 0) & valid_code(spec.code, spec.invalid_codes)), spec)
     complete = profiles.where(profile_is_complete()).select("batch_id", *PROFILE_COLUMNS)
     result = kmeans_by_group(complete, "batch_id", list(spec.features), spec.k, "avg_co2", spec.max_iter)
