@@ -210,7 +210,8 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
                     max_iter: int = 100, min_rows: int | None = None) -> GroupedClustering:
     """Cluster the rows of each ``key`` group into ``k`` clusters of the scaled ``features``.
 
-    Groups with fewer than ``min_rows`` rows (default k) are left out.
+    Groups with fewer than ``min_rows`` rows (default k) are left out, and
+    so are rows whose key is NULL, since they belong to no group.
     ``assignments`` holds the input columns, the scaled features ``f_*``
     named by ``scaled_names`` and ``cluster``: clusters numbered from 0 by
     ascending mean of ``order_col`` within the group.  ``unsettled_groups``
