@@ -19,6 +19,7 @@ from paneltide.operators.clean import clean_panel
 from paneltide.operators.cluster import cluster_profiles, empty_assignments
 from paneltide.operators.grouped_kmeans import kmeans_by_group
 from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates, supported_profiles
+from paneltide.operators.stored import silhouette_by_batch
 from paneltide.plans.raw import RAW
 from paneltide.session import checkpoint_root, read_table, scratch_path
 from paneltide.sources.messages import classify_records, topic_scan
@@ -173,6 +174,30 @@ def daily_batch_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.assignments.select(F.col("batch_id").cast("int"), *PROFILE_COLUMNS, "cluster")
 
 
+def daily_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clustered day of the replay: entities, clusters, smallest and largest cluster, silhouette.
+
+    The replay's counterpart of the stream's stored batch statistics, to see
+    how well separated each day's tiers are.  The silhouette uses squared
+    Euclidean distance on the features scaled within the day, as the
+    clustering does, from per-cluster sums; it is NULL for a day with one
+    cluster.
+    """
+    features = list(DEFAULT_SPEC.features)
+    clustered = daily_batch_clustering(spark, data_dir)
+    scores = silhouette_by_batch(clustered.select("batch_id", "cluster", *features), features)
+    sizes = (
+        clustered.groupBy("batch_id", "cluster").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("batch_id").agg(F.min("_n").alias("min_cluster_size"), F.max("_n").alias("max_cluster_size"))
+    )
+    return (
+        scores.join(sizes, "batch_id")
+        .select("batch_id", F.col("rows").alias("entities"), "clusters", "min_cluster_size", "max_cluster_size",
+                "silhouette")
+        .orderBy("batch_id")
+    )
+
+
 def raw_to_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job from the raw file: reduce, clean, profile and cluster all entities."""
     reduced = reduce_raw(raw_scan(spark, f"{data_dir.rstrip('/')}/{RAW}.parquet"))

@@ -11,6 +11,8 @@ import pytest
 
 from paneltide.plans import profiling, raw, streams, tiers, topic
 
+from tests.conftest import data_root
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -195,3 +197,43 @@ def test_stream_batch_log_describes_the_batch(spark, sf0001):
     assert log[0]["entities"] == clustered
     assert log[0]["rows_saved"] <= clustered
     assert 0 < log[0]["silhouette"] <= 1
+
+
+def _pairwise_silhouette(points, labels):
+    scores = []
+    for i, (p, c) in enumerate(zip(points, labels)):
+        dist = {}
+        for j, (q, d) in enumerate(zip(points, labels)):
+            if i != j:
+                dist.setdefault(d, []).append(sum((x - y) ** 2 for x, y in zip(p, q)))
+        if c not in dist:
+            scores.append(0.0)
+            continue
+        a = sum(dist[c]) / len(dist[c])
+        b = min(sum(v) / len(v) for k, v in dist.items() if k != c)
+        m = max(a, b)
+        scores.append(0.0 if m == 0 else (b - a) / m)
+    return sum(scores) / len(scores)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_batch_quality_against_pairwise_silhouette(spark, folder):
+    import statistics
+
+    data_dir = f"{data_root()}/{folder}"
+    feats = ["avg_co2", "avg_co2_per_capita", "avg_population"]
+    out = streams.daily_batch_clustering(spark, data_dir).collect()
+    quality = {r["batch_id"]: r for r in streams.daily_batch_quality(spark, data_dir).collect()}
+    assert set(quality) == {r["batch_id"] for r in out}
+    for b, q in quality.items():
+        rows = [r for r in out if r["batch_id"] == b]
+        sd = {f: statistics.stdev([r[f] for r in rows]) for f in feats}
+        pts = [[r[f] / sd[f] if sd[f] > 0 else 0.0 for f in feats] for r in rows]
+        labels = [r["cluster"] for r in rows]
+        sizes = [labels.count(c) for c in set(labels)]
+        assert (q["entities"], q["clusters"]) == (len(rows), len(sizes))
+        assert (q["min_cluster_size"], q["max_cluster_size"]) == (min(sizes), max(sizes))
+        if len(sizes) < 2:
+            assert q["silhouette"] is None
+        else:
+            assert math.isclose(q["silhouette"], _pairwise_silhouette(pts, labels), rel_tol=1e-9, abs_tol=1e-9)
