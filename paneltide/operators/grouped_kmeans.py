@@ -210,8 +210,9 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
                     max_iter: int = 100, min_rows: int | None = None) -> GroupedClustering:
     """Cluster the rows of each ``key`` group into ``k`` clusters of the scaled ``features``.
 
-    Groups with fewer than ``min_rows`` rows (default k) are left out, and
-    so are rows whose key is NULL, since they belong to no group.
+    Rows whose key or any feature is NULL are left out (they belong to no
+    group or have no point), then groups with fewer than ``min_rows`` rows
+    (default k).
     ``assignments`` holds the input columns, the scaled features ``f_*``
     named by ``scaled_names`` and ``cluster``: clusters numbered from 0 by
     ascending mean of ``order_col`` within the group.  ``unsettled_groups``
@@ -223,6 +224,9 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
     names = scaled_names(features)
     # The input is read by the deviation aggregate, every pass and the final
     # labelling, so it is materialised once.
+    points = points.where(F.col(key).isNotNull())
+    for c in features:
+        points = points.where(F.col(c).isNotNull())
     points = points.checkpoint(eager=True)
     scaled, groups = scale_by_group(points, key, features, names, min_rows)
     if groups == 0:

@@ -13,7 +13,8 @@ FEATURES = ["avg_co2", "avg_co2_per_capita", "avg_population"]
 
 def _points():
     """Made-up groups: a large one, one with only two distinct points, one with a
-    constant feature, one with a single far outlier, and one below the minimum size."""
+    constant feature, one with a single far outlier, one below the minimum size,
+    and two rows that cannot be placed (no group, a missing feature)."""
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -23,6 +24,7 @@ def _points():
     rows += [(2, f"c{i}", float(i * i), 4.0, float(i % 3)) for i in range(12)]
     rows += [(3, f"d{i}", 1.0 + i * 0.01, 1.0, 1.0) for i in range(9)] + [(3, "d_far", 1000.0, 50.0, 70.0)]
     rows += [(4, "e0", 1.0, 1.0, 1.0), (4, "e1", 2.0, 2.0, 2.0)]
+    rows += [(None, "n0", 1.0, 1.0, 1.0), (0, "n1", None, 1.0, 1.0)]
     return rows
 
 
@@ -54,7 +56,7 @@ def test_each_group_is_a_fixed_point_of_its_own(spark):
     out = result.assignments.collect()
     assert result.unsettled_groups == 0
     assert {r["g"] for r in out} == {0, 1, 2, 3}
-    assert len(out) == len(_points()) - 2
+    assert len(out) == len(_points()) - 4
     assert set(scaled_names(FEATURES)) <= set(result.assignments.columns)
     for g in (0, 1, 2, 3):
         clusters = _check_group([r for r in out if r["g"] == g])
