@@ -19,6 +19,7 @@ from paneltide.operators.clean import clean_panel
 from paneltide.operators.cluster import cluster_profiles, empty_assignments
 from paneltide.operators.grouped_kmeans import kmeans_by_group
 from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates, supported_profiles
+from paneltide.operators.ranking import previous_in_group
 from paneltide.operators.stored import silhouette_by_batch
 from paneltide.plans.raw import RAW
 from paneltide.session import checkpoint_root, read_table, scratch_path
@@ -198,6 +199,26 @@ def daily_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of an entity's tier between consecutive replayed days that contain it.
+
+    Tiers are relative to each day's own clustering, so a row says that the
+    entity moved up or down among that day's entities.  Neighbouring days of
+    an entity come from global ranks joined to the rank one lower, so an
+    entity present on every day is spread over all tasks.
+    """
+    clustered = daily_batch_clustering(spark, data_dir).select("country", "iso_code", "batch_id", "cluster")
+    pairs = previous_in_group(clustered, ["country", "iso_code"], ["batch_id"], ["batch_id", "cluster"])
+    return pairs.where(F.col("cluster") != F.col("prev_cluster")).select(
+        "country",
+        "iso_code",
+        F.col("prev_batch_id").alias("from_batch"),
+        F.col("batch_id").alias("to_batch"),
+        F.col("prev_cluster").alias("from_cluster"),
+        F.col("cluster").alias("to_cluster"),
+    )
+
+
 def raw_to_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job from the raw file: reduce, clean, profile and cluster all entities."""
     reduced = reduce_raw(raw_scan(spark, f"{data_dir.rstrip('/')}/{RAW}.parquet"))

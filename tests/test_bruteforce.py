@@ -237,3 +237,14 @@ def test_daily_batch_quality_against_pairwise_silhouette(spark, folder):
             assert q["silhouette"] is None
         else:
             assert math.isclose(q["silhouette"], _pairwise_silhouette(pts, labels), rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_tier_transitions_against_sorted_neighbours(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    rows = sorted((r["country"], r["iso_code"], r["batch_id"], r["cluster"])
+                  for r in streams.daily_batch_clustering(spark, data_dir).collect())
+    want = [(a[0], a[1], a[2], b[2], a[3], b[3]) for a, b in zip(rows, rows[1:])
+            if a[:2] == b[:2] and a[3] != b[3]]
+    got = [tuple(r) for r in streams.daily_tier_transitions(spark, data_dir).collect()]
+    assert sorted(got) == sorted(want)
