@@ -22,6 +22,7 @@ building each as a Python ``Column`` would cost more than running the pass.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ from pyspark.storagelevel import StorageLevel
 
 from paneltide.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 # Largest number of groups whose centre table (k * features doubles per
 # group) is broadcast to the points.  Up to it the table passes through the
 # driver anyway, so each pass collects it and starts the next from a local
@@ -241,6 +244,8 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
         passes += 1
         if unsettled == 0:
             break
+    if unsettled:
+        log.warning("k-means: %d groups still moving after %d passes", unsettled, passes)
     final = centers.selectExpr(key, *_centers(k, len(names)), *_ranks(k))
     label = f"element_at(array({', '.join(f'_r{j}' for j in range(k))}), _a.j + 1)"
     assignments = (
