@@ -81,3 +81,13 @@ def test_no_group_large_enough_gives_no_rows(spark):
     df = spark.createDataFrame([(1, "x", 1.0, 1.0, 1.0)], "g int, name string, avg_co2 double, "
                                                           "avg_co2_per_capita double, avg_population double")
     assert kmeans_by_group(df, "g", FEATURES, 3, "avg_co2").assignments.count() == 0
+
+
+def test_labels_do_not_depend_on_how_the_input_is_split(spark):
+    schema = "g int, name string, avg_co2 double, avg_co2_per_capita double, avg_population double"
+    labels = []
+    for parts in (1, 7):
+        df = spark.createDataFrame(_points(), schema).repartition(parts)
+        labels.append({(r["g"], r["name"]): r["cluster"]
+                       for r in kmeans_by_group(df, "g", FEATURES, 3, "avg_co2").assignments.collect()})
+    assert labels[0] == labels[1]
