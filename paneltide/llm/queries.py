@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneltide.llm import language_model, packing, pieces, quality, sharding, shingle_join, vector_links, warc
+from paneltide.llm import (
+    language_model, packing, passages, pieces, quality, sharding, shingle_join, token_totals, vector_links, warc,
+)
 from paneltide.session import read_table, scratch_path
 
 
@@ -60,3 +62,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.95 or more."""
     return vector_links.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage that repeats within or across the documents, and which copies can be removed."""
+    return passages.repeated_paragraphs(read_table(spark, data_dir, "documents"))
+
+
+def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, after all documents are inserted."""
+    totals = token_totals.TokenTotals(spark, scratch_path(spark, "token-totals"))
+    totals.commit(0, inserted=token_totals.count_tokens(read_table(spark, data_dir, "documents"), "byte_bpe_50k"))
+    return totals.totals()
