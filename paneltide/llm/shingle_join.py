@@ -116,10 +116,17 @@ def document_sketches(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         sketch, "doc_id long, n_shingles long, set_hash long, sketch array<long>, keys array<long>")
 
 
+def _may_link(percent: int) -> str:
+    """Whether the sketches of rows ``a`` and ``b`` allow a link."""
+    distance = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH_WORDS))
+    return f"{100 + percent} * ({distance}) <= {100 - percent} * (a.n_shingles + b.n_shingles)"
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose exact Jaccard similarity reaches the threshold."""
     pairs = stored(pairs, "candidates")
-    ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    # Stored, the ids have a known size: if they are few, Spark sends them to the texts and not the texts to them.
+    ids = stored(pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct(), "candidate-ids")
     texts = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(ids, "doc_id"), "candidate-texts")
 
@@ -169,6 +176,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         shared.where("doc_id <> first").select("first", "doc_id").distinct()
         .join(distinct, "doc_id", "left_semi").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     )
+    short = stored(sketches.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "bit-sketches")
+    stars = stored(
+        stars.alias("p").join(short.alias("a"), F.expr("p.a = a.doc_id")).join(short.alias("b"), F.expr("p.b = b.doc_id"))
+        .where(_may_link(percent)).select("p.a", "p.b"), "stars")
     links = stored(_linked(stars, docs, words, percent).unionByName(equal), "star-links")
     groups = stored(connected_components(links), "star-groups")
 
@@ -178,13 +189,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
     mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
     open_members = stored(
-        members.join(mixed, "key").join(sketches.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "doc_id"), "open-blocks")
+        members.join(mixed, "key").join(short, "doc_id"), "open-blocks")
     a, b = open_members.alias("a"), open_members.alias("b")
-    distance = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH_WORDS))
-    rest = a.join(b, F.expr(
-        f"a.key = b.key AND a.doc_id < b.doc_id AND a.group <> b.group"
-        f" AND {100 + percent} * ({distance}) <= {100 - percent} * (a.n_shingles + b.n_shingles)")
-    ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    rest = a.join(b, F.expr("a.key = b.key AND a.doc_id < b.doc_id AND a.group <> b.group AND " + _may_link(percent))).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     rest = rest.join(stars, ["a", "b"], "left_anti")
     found = connected_components(links.unionByName(_linked(rest, docs, words, percent)))
     return sketches.select("doc_id", "n_shingles").join(found, sketches["doc_id"] == found["id"], "left").select(
@@ -193,5 +200,5 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that are similar to one with a smaller ``doc_id``, with all their columns."""
-    gone = similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    gone = stored(similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
