@@ -34,13 +34,32 @@ STEPS = 4
 NEVER = -1000
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers with their first bytes together, then the second ones and so on, so that unused high bytes compress away."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    """Rising hashes as the steps between them, whose high bytes are unused."""
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "<u8"), dtype=np.uint64)
+
+
 def _token_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Blocks of documents as numbers into a list of the block's distinct word hashes."""
 
     def block(held: bool, ids: list, parts: list[np.ndarray]) -> dict:
         vocabulary, tokens = np.unique(np.concatenate(parts), return_inverse=True)
         return {"held_out": held, "doc_ids": ids, "ends": np.cumsum([len(p) for p in parts]).tolist(),
-                "vocabulary": vocabulary.tobytes(), "tokens": tokens.astype("<u4").tobytes()}
+                "vocabulary": _pack_sorted(vocabulary), "tokens": _pack(tokens.astype("<u4"))}
 
     schema = pa.schema([("held_out", pa.bool_()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
                         ("vocabulary", pa.binary()), ("tokens", pa.binary())])
@@ -72,8 +91,8 @@ class BlockPairs:
     """The words and the distinct word pairs of a block, in the order of their hashes."""
 
     def __init__(self, ends: np.ndarray, vocabulary: bytes, tokens: bytes):
-        self.words = np.frombuffer(vocabulary, np.uint64)
-        self.tokens = np.frombuffer(tokens, "<u4").astype(np.int64)
+        self.words = _unpack_sorted(vocabulary)
+        self.tokens = _unpack(tokens, "<u4").astype(np.int64)
         self.ends = np.asarray(ends, np.int64)
         before = np.empty_like(self.tokens)
         before[1:] = self.tokens[:-1]
@@ -116,20 +135,21 @@ def _corpus_counts(blocks: DataFrame) -> DataFrame:
                 parts = [[0, *np.searchsorted(h, edges), len(h)] for h in (block.words, block.pairs)]
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(range(shards), pa.int32()), "block": pa.array([row["block"]] * shards, pa.int64()),
-                    **{name: pa.array([values[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
-                       for name, values, cut in (("words", block.words, parts[0]), ("word_counts", counts[0], parts[0]),
-                                                 ("pairs", block.pairs, parts[1]), ("pair_counts", counts[1], parts[1]))}})
+                    **{name: pa.array([pack(values[a:b]) for a, b in zip(cut, cut[1:])], pa.binary())
+                       for name, pack, values, cut in (
+                           ("words", _pack_sorted, block.words, parts[0]), ("word_counts", _pack, counts[0], parts[0]),
+                           ("pairs", _pack_sorted, block.pairs, parts[1]), ("pair_counts", _pack, counts[1], parts[1]))}})
 
     def answer(table: pa.Table) -> pa.Table:
         rows = {name: table.column(name).to_pylist() for name in table.column_names}
         answers, total, distinct = [], 0, 0
         for name, counted in (("words", "word_counts"), ("pairs", "pair_counts")):
-            hashes = np.frombuffer(b"".join(rows[name]), np.uint64)
-            each, sums = _sum_by_hash(hashes, np.frombuffer(b"".join(rows[counted]), "<u4").astype(np.int64))
+            hashes = np.concatenate([_unpack_sorted(h) for h in rows[name]])
+            each, sums = _sum_by_hash(hashes, np.concatenate([_unpack(c, "<u4") for c in rows[counted]]).astype(np.int64))
             if name == "words":
                 total, distinct = int(sums.sum()), int(np.count_nonzero(sums))
             ends = np.cumsum([0, *(len(h) // 8 for h in rows[name])])
-            answers.append([each[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])])
+            answers.append([_pack(each[a:b].astype("<u4")) for a, b in zip(ends, ends[1:])])
         n = len(rows["block"])
         return pa.table({
             "shard": pa.array([*rows["shard"], rows["shard"][0]], pa.int32()), "block": pa.array([*rows["block"], -1], pa.int64()),
@@ -147,9 +167,9 @@ class Likelihoods:
     def __init__(self, row: dict, answers: pa.Table, total: int, distinct: int):
         self.block = block = BlockPairs(row["ends"], row["vocabulary"], row["tokens"])
         answers = answers.sort_by("shard")
-        self.words = np.frombuffer(b"".join(answers.column("words").to_pylist()), "<u4").astype(np.float64)
+        self.words = np.concatenate([_unpack(c, "<u4") for c in answers.column("words").to_pylist()]).astype(np.float64)
         pairs = np.empty(len(block.order))
-        pairs[block.order] = np.frombuffer(b"".join(answers.column("pairs").to_pylist()), "<u4")
+        pairs[block.order] = np.concatenate([_unpack(c, "<u4") for c in answers.column("pairs").to_pylist()])
         context = self.words[block.context]
         self.pair = pairs / np.maximum(context, 1)
         self.word = self.words[block.word] / max(total, 1)
