@@ -87,9 +87,13 @@ def block_keys(hashes: np.ndarray, bound: SimilarityBound) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def bit_sketch(hashes: np.ndarray) -> list[int]:
-    """512 bits; each hash flips one.  Two sketches differ in at most as many bits as the sets in members."""
-    bits = np.bincount((hashes & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+def bit_sketch(hashes: np.ndarray, words: int = SKETCH_WORDS) -> list[int]:
+    """64 bits for each of ``words``, a power of 2; each hash flips one bit.
+
+    Two sketches differ in at most as many bits as the sets in members.  XOR
+    of a sketch's halves gives the sketch of half the length.
+    """
+    bits = np.bincount((hashes & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -108,12 +112,13 @@ def document_sketches(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()),
                     pa.array([bit_sketch(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array([bit_sketch(s, max(SKETCH_WORDS, 2 ** len(s).bit_length() // 64)) for s in sets], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_hash", "sketch", "keys"])
+                    ["doc_id", "n_shingles", "set_hash", "sketch", "long_sketch", "keys"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return spread(texts).mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_hash long, sketch array<long>, keys array<long>")
+        sketch, "doc_id long, n_shingles long, set_hash long, sketch array<long>, long_sketch array<long>, keys array<long>")
 
 
 def _may_link(percent: int) -> str:
@@ -122,9 +127,25 @@ def _may_link(percent: int) -> str:
     return f"{100 + percent} * ({distance}) <= {100 - percent} * (a.n_shingles + b.n_shingles)"
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _near_by_sketch(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that sketches as long as the documents' sets don't rule out."""
+    long = sketches.select("doc_id", "n_shingles", "long_sketch").dropDuplicates(["doc_id"])
+    # Linked sets differ in length by a quarter at most, so one sketch may have twice the other's length.
+    length = "least(size(a.long_sketch), size(b.long_sketch))"
+    half = lambda s: (
+        f"IF(size({s}.long_sketch) = {length}, {s}.long_sketch, "
+        f"zip_with(slice({s}.long_sketch, 1, {length}), slice({s}.long_sketch, 1 + {length}, {length}), (x, y) -> x ^ y))")
+    distance = f"aggregate(zip_with({half('a')}, {half('b')}, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+    return (
+        pairs.alias("p").join(long.alias("a"), F.expr("p.a = a.doc_id")).join(long.alias("b"), F.expr("p.b = b.doc_id"))
+        .where(f"{percent} * greatest(a.n_shingles, b.n_shingles) <= 100 * least(a.n_shingles, b.n_shingles)")
+        .where(f"{100 + percent} * {distance} <= {100 - percent} * (a.n_shingles + b.n_shingles)").select("p.a", "p.b")
+    )
+
+
+def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose exact Jaccard similarity reaches the threshold."""
-    pairs = stored(pairs, "candidates")
+    pairs = stored(_near_by_sketch(stored(pairs, "block-pairs"), sketches, percent), "candidates")
     # Stored, the ids have a known size: if they are few, Spark sends them to the texts and not the texts to them.
     ids = stored(pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct(), "candidate-ids")
     texts = stored(
@@ -180,7 +201,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     stars = stored(
         stars.alias("p").join(short.alias("a"), F.expr("p.a = a.doc_id")).join(short.alias("b"), F.expr("p.b = b.doc_id"))
         .where(_may_link(percent)).select("p.a", "p.b"), "stars")
-    links = stored(_linked(stars, docs, words, percent).unionByName(equal), "star-links")
+    links = stored(_linked(stars, sketches, docs, words, percent).unionByName(equal), "star-links")
     groups = stored(connected_components(links), "star-groups")
 
     members = (
@@ -193,7 +214,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     a, b = open_members.alias("a"), open_members.alias("b")
     rest = a.join(b, F.expr("a.key = b.key AND a.doc_id < b.doc_id AND a.group <> b.group AND " + _may_link(percent))).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     rest = rest.join(stars, ["a", "b"], "left_anti")
-    found = connected_components(links.unionByName(_linked(rest, docs, words, percent)))
+    found = connected_components(links.unionByName(_linked(rest, sketches, docs, words, percent)))
     return sketches.select("doc_id", "n_shingles").join(found, sketches["doc_id"] == found["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
