@@ -112,23 +112,24 @@ def _farthest_point(points, cols, centers):
 
 
 def lloyd_refine(points: DataFrame, cols: list[str], centers: list[list[float]], k: int, order_col: str,
-                 max_iter: int = 100) -> list[ClusterStat]:
+                 max_iter: int = 1000) -> list[ClusterStat]:
     """Lloyd passes from ``centers`` until each centre is the mean of the points nearest to it.
 
     That is the fixed point: every point is nearest to its own cluster's
     mean.  After MLlib's fit one pass usually confirms it.  An empty cluster
     is reseeded with the point farthest from its centre while at least ``k``
     distinct points exist, so k non-empty clusters come out whenever the
-    data allows.  Each pass is one aggregate returning a single row.
+    data allows, also from fewer starting centres.  Each pass is one aggregate
+    returning a single row.  Raises if ``max_iter`` passes don't settle it.
     """
     current = [list(map(float, c)) for c in centers]
     enough_points = None
     stats: dict[int, ClusterStat] = {}
     for _ in range(max_iter):
         stats = _assignment_pass(points, cols, current, order_col)
-        if len(stats) < len(current):
-            if enough_points is None:
-                enough_points = points.select(*cols).distinct().limit(k).count() >= k
+        if len(stats) < k and enough_points is None:
+            enough_points = points.select(*cols).distinct().limit(k).count() >= k
+        if len(stats) < len(current) or (len(stats) < k and enough_points):
             present = [stats[i].center for i in sorted(stats)]
             if enough_points:
                 while len(present) < k:
@@ -139,6 +140,8 @@ def lloyd_refine(points: DataFrame, cols: list[str], centers: list[list[float]],
         if all(_same_point(m, c) for m, c in zip(means, current)):
             break
         current = means
+    else:
+        raise RuntimeError(f"the clusters are still moving after {max_iter} passes")
     # Centres are the ones the final assignment was made with, equal to its
     # means; sizes and norms come from the same pass.
     return [ClusterStat(i, st.size, current[i], st.mean_norm2, st.mean_order) for i, st in sorted(stats.items())]

@@ -63,6 +63,8 @@ def cluster_analysis(assignments: DataFrame) -> DataFrame:
 
 
 def _top_rows(assignments: DataFrame, n: int, ties: tuple[str, ...]) -> DataFrame:
+    # Tables written by the clustering stream have no surrogate id.
+    ties = tuple(t for t in ties if t in assignments.columns)
     w = Window.partitionBy("cluster").orderBy(F.col("avg_co2").desc_nulls_first(), *ties)
     ranked = assignments.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
     return ranked.orderBy(F.col("cluster").asc_nulls_last(), "_rn").select(
@@ -84,6 +86,12 @@ def top_emitters_by_cluster(assignments: DataFrame, n: int = 10) -> DataFrame:
     return _top_rows(assignments, n, ("country", "batch_id", "id"))
 
 
+def register_report_views(assignments: DataFrame) -> None:
+    """Serve both reports to SQL as the views ``cluster_analysis`` and ``top_emitters_by_cluster``."""
+    cluster_analysis(assignments).createOrReplaceTempView("cluster_analysis")
+    top_emitters_by_cluster(assignments).createOrReplaceTempView("top_emitters_by_cluster")
+
+
 def latest_batch(assignments: DataFrame) -> DataFrame:
     """Rows of the most recently stored batch (greatest write time, then greatest batch id)."""
     deduped = latest_writes(assignments)

@@ -39,13 +39,14 @@ from paneltide.streaming.jobs import (
     utc_day_batch,
 )
 
-MESSAGES_FILE = "emission_messages.parquet"
+# As a pattern the path may be one file or a folder of part files.
+MESSAGES_PATH = "emission_messages.parque[t]"
 # Day 0 of the daily replay: 2026-03-02 (UTC), as days since 1970-01-01.
 REPLAY_ORIGIN_DAY = (dt.date(2026, 3, 2) - dt.date(1970, 1, 1)).days
 
 
 def _records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_scan(spark, folder=data_dir, file_name=MESSAGES_FILE)
+    return topic_scan(spark, folder=f"{data_dir.rstrip('/')}/{MESSAGES_PATH}")
 
 
 def _run(spark: SparkSession, name: str, start) -> ParquetResultStore:

@@ -51,8 +51,8 @@ RECORD_SCHEMA = StructType(
     ]
 )
 
-_SHAPE_SCHEMA = "country string, _corrupt_record string"
-_COUNTRY_IS_TEXT = r'"country"\s*:\s*"'
+# In brackets, a value is complete and alone exactly if it gives an array of one object.
+_SHAPE_SCHEMA = "array<struct<country: variant>>"
 
 
 def value_text(value: str = "value") -> Column:
@@ -73,27 +73,25 @@ def classify_records(records: DataFrame) -> DataFrame:
     integer or outside int range).  The parse is Spark's ``from_json`` with
     partial results, so a bad field only nulls that field; the bare token
     NaN is accepted.  Text, parse and classification are separate
-    projections, so each record's text is decoded and parsed once.
+    projections, so each record's text is decoded once; one parse reads the
+    fields, another the record's shape and the country's type.
     """
     text = spread(records).withColumn("_text", value_text())
     parsed = text.withColumns(
         {
             "_row": F.from_json(F.col("_text"), PANEL_SCHEMA),
-            "_shape": F.from_json(
-                F.col("_text"), _SHAPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}
-            ),
+            "_shape": F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), _SHAPE_SCHEMA),
         }
     )
     t = F.col("_text")
+    country_type = F.schema_of_variant(F.get(F.col("_shape"), F.lit(0))["country"])
     reason = (
         F.when(F.col("value").isNull() | t.rlike(r"^\s*$"), F.lit("empty"))
         .when(
-            F.col("_shape").isNull()
-            | F.col("_shape._corrupt_record").isNotNull()
-            | ~F.ltrim(t).startswith("{"),
+            F.col("_shape").isNull() | (F.size("_shape") != 1) | F.get("_shape", F.lit(0)).isNull() | ~t.rlike(r"^\s*\{"),
             F.lit("not_object"),
         )
-        .when(F.col("_row.country").isNull() | ~t.rlike(_COUNTRY_IS_TEXT), F.lit("no_country"))
+        .when(F.col("_row.country").isNull() | ~country_type.eqNullSafe("STRING"), F.lit("no_country"))
         .when(F.col("_row.year").isNull(), F.lit("bad_year"))
     )
     return parsed.withColumn("_reason", reason)
@@ -194,7 +192,6 @@ def topic_scan(
     topic: str = DEFAULT_TOPIC,
     servers: str | None = None,
     folder: str | None = None,
-    file_name: str | None = None,
     starting_offsets: str = "earliest",
     stream: bool = True,
     max_files_per_trigger: int | None = None,
@@ -203,8 +200,8 @@ def topic_scan(
     """Subscribe to a topic from the earliest offset, as a stream (default) or a batch.
 
     With ``servers`` this is Spark's Kafka source.  Otherwise ``folder`` holds
-    Parquet files of records with the Kafka source columns; ``file_name``
-    restricts the read to files with that name.  A file source keeps its
+    Parquet files of records with the Kafka source columns; it may be a path
+    pattern.  A file source keeps its
     progress in the stream's checkpoint, so a restart resumes without repeats.
     ``min_partitions`` asks the Kafka source to split topic partitions so
     that parsing runs on at least that many tasks.
@@ -228,6 +225,4 @@ def topic_scan(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = spark.read
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(folder)

@@ -57,6 +57,18 @@ def test_decode_edge_cases(spark):
     }
 
 
+def test_only_one_complete_object_with_a_text_country_is_kept(spark):
+    values = [
+        b'\n\t{"country": "A", "year": 1950}\n', b'{"country": "A", "year": 1950} trailing',
+        b'{"country": "A", "year": 1950}{"country": "B", "year": 1950}', b'{"country": "A", "year": 1950},{"country": "B", "year": 1950}',
+        b'{"country": 12, "year": 1950, "src": {"country": "X"}}',
+    ]
+    df = records(spark, values)
+    assert [r["offset"] for r in decode_messages(df).collect()] == [0]
+    dropped = {r["offset"]: r["reason"] for r in quarantine_records(df).collect()}
+    assert dropped == {1: "not_object", 2: "not_object", 3: "not_object", 4: "no_country"}
+
+
 def test_decode_and_quarantine_cover_every_record(spark, odd):
     total = spark.read.parquet(f"{odd}/emission_messages.parquet").count()
     kept = topic.decode_messages(spark, odd)
