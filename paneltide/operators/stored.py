@@ -140,13 +140,18 @@ def stored_cluster_legend(stats: DataFrame, names: tuple[str, ...] = ("Low", "Mi
     )
 
 
+def _with_id(assignments: DataFrame) -> DataFrame:
+    """Stored rows with an ``id``; tables written by the clustering stream have none, and one row per entity and batch."""
+    return assignments if "id" in assignments.columns else assignments.withColumn("id", F.lit(0).cast("long"))
+
+
 def country_tier_history(assignments: DataFrame) -> DataFrame:
     """Per country and code: batches seen, rows per tier, latest tier and first/last write.
 
     Two-level aggregation (per country and batch, then per country), so the
     country found in half of all batches is combined map-side at both levels.
     """
-    rows = latest_writes(assignments)
+    rows = _with_id(latest_writes(assignments))
     order = F.struct("processing_time", "batch_id", "id")
     per_batch = rows.groupBy("country", "iso_code", "batch_id").agg(
         F.count_if(F.col("cluster") == 0).alias("low"),
@@ -174,7 +179,7 @@ def tier_transitions(assignments: DataFrame) -> DataFrame:
     id) joined to the rank one lower, so a country present in most batches
     is spread over all tasks instead of one window partition.
     """
-    rows = latest_writes(assignments).where(F.col("country").isNotNull() & F.col("cluster").isNotNull())
+    rows = _with_id(latest_writes(assignments)).where(F.col("country").isNotNull() & F.col("cluster").isNotNull())
     rows = rows.select("country", "iso_code", "processing_time", "batch_id", "id", "cluster")
     pairs = previous_in_group(
         rows, ["country", "iso_code"], ["processing_time", "batch_id", "id"], ["batch_id", "cluster"]
@@ -274,7 +279,7 @@ def silhouette_by_batch(points: DataFrame, features: list[str], batch: str = "ba
 def stored_batch_silhouette(assignments: DataFrame) -> DataFrame:
     """Recompute each stored batch's silhouette from its stored features."""
     features = ["avg_co2", "avg_co2_per_capita", "avg_population"]
-    rows = latest_writes(assignments)
+    rows = _with_id(latest_writes(assignments))
     for c in ["cluster", *features]:
         rows = rows.where(F.col(c).isNotNull())
     points = rows.select("batch_id", "cluster", *[F.col(c).cast("double").alias(c) for c in features])
