@@ -204,3 +204,19 @@ def test_token_totals_follow_changes(docs, spark, tmp_path):
     sums = totals.totals().agg(F.sum("documents"), F.sum("tokens")).first()
     whole = counted.agg(F.count("*"), F.sum("tokens")).first()
     assert tuple(sums) == (whole[0] - 1, whole[1] - first.first()["tokens"] + 5)
+
+
+def test_repeated_passage_with_repeated_ids_and_a_changed_word(spark):
+    """Invented texts: an id with two texts, a repeated row, a null id, and a copy with one other word."""
+    passage = [f"w{i * i % 97}x{i}" for i in range(120)]
+    changed = [*passage[:60], "other", *passage[61:]]
+    table = spark.createDataFrame(
+        [(1, "alpha beta " + " ".join(passage)), (2, " ".join(changed) + " gamma"), (2, "short text"), (3, " ".join(passage)),
+         (3, " ".join(passage)), (None, " ".join(passage)), (4, None), (5, "")], "doc_id long, text string")
+    left = passages.remove_repeats(table).collect()
+    assert len(left) == 8
+    assert [r.text for r in left if r.doc_id in (4, 5)] in ([None, ""], ["", None])
+    assert "short text" in [r.text for r in left]
+    kept = " ".join(r.text or "" for r in left).split()
+    assert all(word in kept for word in passage)  # one copy of everything stays
+    assert len([r for r in left if r.doc_id == 2 and r.text != "short text"][0].text.split()) < 60
