@@ -3,6 +3,7 @@
     python -m paneltide query tier_overview /data/emissions
     python -m paneltide reduce /data/raw/emissions.csv /data/reduced
     python -m paneltide stream --folder /data/topic --store /data/results --checkpoint /data/cp
+    python -m paneltide publish /data/emissions/emission_panel.parquet --servers kafka:9092
     python -m paneltide compact /data/results upserts country,year
 
 Spark settings (master, checkpoint folder, partitions) come from ``spark-submit`` or the
@@ -48,9 +49,18 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--servers", help="Kafka bootstrap servers")
     s.add_argument("--topic", default="emissions-topic")
     s.add_argument("--folder", help="folder of record files standing in for the topic")
-    s.add_argument("--store", required=True, help="Parquet folder for the result tables")
+    target = s.add_mutually_exclusive_group(required=True)
+    target.add_argument("--store", help="Parquet folder for the result tables")
+    target.add_argument("--jdbc", help="JDBC address of the database for the result tables")
+    s.add_argument("--property", action="append", default=[], metavar="NAME=VALUE",
+                   help="a property of the database connection, such as driver=org.postgresql.Driver")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger", default="15 seconds")
+    p = sub.add_parser("publish", help="publish every row of a Parquet table once, as JSON messages")
+    p.add_argument("table_path")
+    p.add_argument("--servers", help="Kafka bootstrap servers")
+    p.add_argument("--topic", default="emissions-topic")
+    p.add_argument("--folder", help="folder standing in for the topic")
     c = sub.add_parser("compact", help="snapshot the current rows of a stream's changed-row table")
     c.add_argument("store")
     c.add_argument("table")
@@ -72,12 +82,18 @@ def main(argv: list[str] | None = None) -> None:
         print(summary)
     elif args.command == "stream":
         from paneltide.sources.messages import topic_scan
-        from paneltide.sources.results import ParquetResultStore
+        from paneltide.sources.results import JdbcResultStore, ParquetResultStore
         from paneltide.streaming.jobs import clustering_stream
 
+        store = (JdbcResultStore(args.jdbc, dict(p.split("=", 1) for p in args.property)) if args.jdbc
+                 else ParquetResultStore(args.store))
         records = topic_scan(spark, topic=args.topic, servers=args.servers, folder=args.folder)
-        query = clustering_stream(records, ParquetResultStore(args.store), args.checkpoint, trigger=args.trigger)
+        query = clustering_stream(records, store, args.checkpoint, trigger=args.trigger)
         query.awaitTermination()
+    elif args.command == "publish":
+        from paneltide.sources.messages import json_encode, topic_publish
+
+        topic_publish(json_encode(spark.read.parquet(args.table_path)), args.topic, args.servers, args.folder)
     elif args.command == "compact":
         from paneltide.sources.results import ParquetResultStore
         from paneltide.streaming.jobs import compact

@@ -241,7 +241,7 @@ def kmeans_assign(points: DataFrame, cols: list[str], spec: PanelSpec = DEFAULT_
             predictionCol="_raw_cluster",
         ).fit(fit_input)
         centers = [list(map(float, c)) for c in model.clusterCenters()]
-        stats = lloyd_refine(fit_input, cols, centers, spec.k, order_col, spec.max_iter)
+        stats = lloyd_refine(fit_input, cols, centers, spec.k, order_col)
     finally:
         fit_input.unpersist()
     rank_of = order_clusters(stats)

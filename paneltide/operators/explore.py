@@ -14,9 +14,6 @@ from paneltide.functions.missing import is_missing
 from paneltide.operators.ranking import with_global_rank
 from paneltide.spec import PANEL_COLUMNS
 
-# Largest small per-group table broadcast to the rows it is joined with.
-BROADCAST_ROWS = 1_000_000
-
 
 def _inline(structs: list[Column]) -> Column:
     return F.inline(F.array(*structs))
@@ -287,8 +284,6 @@ def describe_measures_by_bin(df: DataFrame, measures: tuple[str, ...] = ("co2_pe
         })
     groups = groups.checkpoint(eager=True)
     positions = groups.select(*keys, "_start", *[f"_{e}{i}" for i in range(len(quantiles)) for e in ("lo", "hi")])
-    if groups.count() <= BROADCAST_ROWS:
-        positions = F.broadcast(positions)
     at = F.col("_rank") - F.col("_start")
     wanted = F.lit(False)
     for i in range(len(quantiles)):

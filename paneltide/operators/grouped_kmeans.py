@@ -22,7 +22,6 @@ building each as a Python ``Column`` would cost more than running the pass.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,8 +30,6 @@ from pyspark.storagelevel import StorageLevel
 
 from paneltide.session import checkpoint_root
 
-log = logging.getLogger(__name__)
-
 # Largest number of groups whose centre table (k * features doubles per
 # group) is broadcast to the points.  Up to it the table passes through the
 # driver anyway, so each pass collects it and starts the next from a local
@@ -206,11 +203,10 @@ class GroupedClustering:
     assignments: DataFrame
     centers: DataFrame
     passes: int
-    unsettled_groups: int
 
 
 def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, order_col: str,
-                    max_iter: int = 100, min_rows: int | None = None) -> GroupedClustering:
+                    max_iter: int = 1000, min_rows: int | None = None) -> GroupedClustering:
     """Cluster the rows of each ``key`` group into ``k`` clusters of the scaled ``features``.
 
     Rows whose key or any feature is NULL are left out (they belong to no
@@ -218,8 +214,8 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
     (default k).
     ``assignments`` holds the input columns, the scaled features ``f_*``
     named by ``scaled_names`` and ``cluster``: clusters numbered from 0 by
-    ascending mean of ``order_col`` within the group.  ``unsettled_groups``
-    counts groups still moving after ``max_iter`` passes (0 normally).
+    ascending mean of ``order_col`` within the group.  Raises if some group is
+    still moving after ``max_iter`` passes.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
@@ -234,7 +230,7 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
     scaled, groups = scale_by_group(points, key, features, names, min_rows)
     if groups == 0:
         empty = scaled.withColumn("cluster", F.lit(None).cast("int")).limit(0)
-        return GroupedClustering(empty, spark.createDataFrame([], f"{key} int"), 0, 0)
+        return GroupedClustering(empty, spark.createDataFrame([], f"{key} int"), 0)
     table = _Table(groups)
     work = scaled.select(key, *names, order_col)
     centers = _seed(work, key, names, k, table)
@@ -245,7 +241,7 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
         if unsettled == 0:
             break
     if unsettled:
-        log.warning("k-means: %d groups still moving after %d passes", unsettled, passes)
+        raise RuntimeError(f"k-means: {unsettled} groups still moving after {passes} passes")
     final = centers.selectExpr(key, *_centers(k, len(names)), *_ranks(k))
     label = f"element_at(array({', '.join(f'_r{j}' for j in range(k))}), _a.j + 1)"
     assignments = (
@@ -253,7 +249,7 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
         .selectExpr("*", f"{_nearest(names, k)} AS _a")
         .selectExpr(*scaled.columns, f"CAST({label} AS INT) AS cluster")
     )
-    return GroupedClustering(assignments, centers, passes, unsettled)
+    return GroupedClustering(assignments, centers, passes)
 
 
 def scaled_names(features: list[str]) -> list[str]:

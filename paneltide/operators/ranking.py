@@ -5,8 +5,8 @@ A window ordered over a whole table (``row_number() OVER (ORDER BY ...)``,
 range-partitions on the sort key, sorts within partitions, numbers rows
 locally with ``monotonically_increasing_id`` and adds each partition's
 offset from a table of per-partition counts, whose size is bounded by the
-partition count.  A hot key is split across partitions by the range
-partitioner like any other run of equal keys.
+partition count.  The ranges also go by a number of each row, so a value
+that many rows share is split across partitions.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ def with_global_rank(df: DataFrame, order: list[str | Column], rank_col: str = "
     checkpoint_root(spark)
     parts = num_partitions or shuffle_partitions(spark)
     numbered = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *order, "_tie")
+        .sortWithinPartitions(*order, "_tie")
+        .drop("_tie")
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paneltide.functions.missing import raw_cell, raw_is_missing
 from paneltide.operators import explore
-from paneltide.session import scratch_path
+from paneltide.session import checkpoint_root
 from paneltide.sources.raw import csv_sink, raw_scan, raw_year, reduce_raw
 from paneltide.spec import RAW_MISSING_TOKENS
 
@@ -168,10 +168,12 @@ def run_reduction(spark: SparkSession, raw_path: str, out_path: str, lo: int | N
                   hi: int | None = 2022, require_code: bool = True) -> tuple[DataFrame, dict]:
     """The reduction job: read the raw file, reduce it, overwrite ``out_path`` as CSV, summarise.
 
-    Returns the reduced rows (as a lazy DataFrame over the raw input) and the
-    one-row summary as a dict, which is also logged.
+    Returns the reduced rows and the one-row summary as a dict, which is also
+    logged.  The raw file is read once: the rows are checkpointed, and the
+    CSV, the summary and the result come from there.
     """
-    reduced = reduce_raw(raw_scan(spark, raw_path), lo, hi, require_code)
+    checkpoint_root(spark)
+    reduced = reduce_raw(raw_scan(spark, raw_path), lo, hi, require_code).checkpoint(eager=True)
     csv_sink(reduced, out_path)
     summary = explore.dataset_summary(reduced).first().asDict()
     log.info("reduced dataset written to %s: %s", out_path, summary)
@@ -180,14 +182,14 @@ def run_reduction(spark: SparkSession, raw_path: str, out_path: str, lo: int | N
 
 def reduce_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the raw file to the seven panel columns, years 1900-2022 and coded rows, and write it."""
-    reduced, _ = run_reduction(spark, f"{data_dir.rstrip('/')}/{RAW}.parquet", scratch_path(spark, "reduced"))
+    reduced, _ = run_reduction(spark, f"{data_dir.rstrip('/')}/{RAW}.parquet", f"{checkpoint_root(spark)}/reduced")
     return reduced
 
 
 def reduce_dataset_from_1950(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other reduction recipe: years from 1950 on, aggregates kept, written as CSV."""
     reduced, _ = run_reduction(
-        spark, f"{data_dir.rstrip('/')}/{RAW}.parquet", scratch_path(spark, "reduced-1950"),
+        spark, f"{data_dir.rstrip('/')}/{RAW}.parquet", f"{checkpoint_root(spark)}/reduced-1950",
         lo=1950, hi=None, require_code=False,
     )
     return reduced

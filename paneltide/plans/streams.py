@@ -56,10 +56,25 @@ def _run(spark: SparkSession, name: str, start) -> ParquetResultStore:
     return store
 
 
+def _run_clustering(spark: SparkSession, name: str, data_dir: str) -> ParquetResultStore:
+    """Run the main job; raise if a batch failed, since the stored tables then lack its rows."""
+    store = _run(spark, name, lambda st, cp: clustering_stream(_records_stream(spark, data_dir), st, cp))
+    if store.exists(spark, "batch_log"):
+        raise_failed_batches(store.read(spark, "batch_log"))
+    return store
+
+
+def raise_failed_batches(batch_log: DataFrame) -> None:
+    """Raise with the count of failed batches in a job's log and the first one's error."""
+    failed = batch_log.where(F.col("status") == "failed").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("error", "batch_id").alias("error")).first()
+    if failed["n"]:
+        raise RuntimeError(f"{failed['n']} batches failed, the first with: {failed['error']}")
+
+
 def stream_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: stream the topic, cluster each micro-batch into three CO2 tiers, store results."""
-    store = _run(spark, "stream-clustering",
-                 lambda st, cp: clustering_stream(_records_stream(spark, data_dir), st, cp))
+    store = _run_clustering(spark, "stream-clustering", data_dir)
     if not store.exists(spark, "assignments"):
         return _empty_stream_assignments(spark)
     return store.read(spark, "assignments", ["batch_id", *PROFILE_COLUMNS, "cluster"])
@@ -76,8 +91,7 @@ def _empty_stream_assignments(spark: SparkSession) -> DataFrame:
 
 def stream_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-cluster statistics the main job stores, with the batch silhouette."""
-    store = _run(spark, "stream-cluster-stats",
-                 lambda st, cp: clustering_stream(_records_stream(spark, data_dir), st, cp))
+    store = _run_clustering(spark, "stream-cluster-stats", data_dir)
     cols = ["batch_id", "cluster", "num_countries", "avg_co2_cluster", "avg_co2_per_capita_cluster",
             "avg_gdp_cluster", "silhouette_score"]
     if not store.exists(spark, "statistics"):
@@ -172,7 +186,7 @@ def daily_batch_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = _daily_profile_groups(read_table(spark, data_dir, "emission_messages")).checkpoint(eager=True)
     profiles = min_support(groups.where((F.col("_decoded") > 0) & valid_code(spec.code, spec.invalid_codes)), spec)
     complete = profiles.where(profile_is_complete()).select("batch_id", *PROFILE_COLUMNS)
-    result = kmeans_by_group(complete, "batch_id", list(spec.features), spec.k, "avg_co2", spec.max_iter)
+    result = kmeans_by_group(complete, "batch_id", list(spec.features), spec.k, "avg_co2")
     return result.assignments.select(F.col("batch_id").cast("int"), *PROFILE_COLUMNS, "cluster")
 
 
@@ -223,7 +237,9 @@ def daily_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job from the raw file: reduce, clean, profile and cluster all entities."""
     reduced = reduce_raw(raw_scan(spark, f"{data_dir.rstrip('/')}/{RAW}.parquet"))
-    profiles = complete_profiles(supported_profiles(clean_panel(reduced)))
+    checkpoint_root(spark)
+    # Clustering reads the profiles several times, the raw file only once.
+    profiles = complete_profiles(supported_profiles(clean_panel(reduced))).checkpoint(eager=True)
     result = cluster_profiles(profiles)
     if result is None:
         return empty_assignments(profiles)

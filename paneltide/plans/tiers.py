@@ -19,7 +19,7 @@ from paneltide.operators.profiles import (
     complete_profiles as complete,
     supported_profiles,
 )
-from paneltide.session import read_table
+from paneltide.session import checkpoint_root, read_table
 from paneltide.spec import DEFAULT_SPEC
 
 PANEL = "emission_panel"
@@ -123,7 +123,9 @@ FROM p, s
 
 def cluster_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete profiles of the panel clustered into three CO2 tiers as one batch."""
-    profiles = complete(supported_profiles(clean_rows(_panel(spark, data_dir))))
+    checkpoint_root(spark)
+    # Clustering reads the profiles several times, the panel only once.
+    profiles = complete(supported_profiles(clean_rows(_panel(spark, data_dir)))).checkpoint(eager=True)
     return cluster_complete(profiles)
 
 

@@ -38,3 +38,11 @@ def test_previous_in_group_with_a_hot_key(spark):
         for (t0, v0), (t1, v1) in zip(items, items[1:]):
             expected.append((g, t1, t0, v1, v0))
     assert got == sorted(expected)
+
+
+def test_a_frequent_value_is_split_across_partitions(spark):
+    df = spark.range(20000).select(F.when(F.col("id") % 5 == 0, F.col("id")).otherwise(7).alias("v"))
+    ranked = with_global_rank(df, ["v"], num_partitions=8)
+    assert [r["_rank"] for r in ranked.orderBy("_rank").collect()] == list(range(20000))
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(sizes) < 20000 / 8 * 2
