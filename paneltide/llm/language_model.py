@@ -2,8 +2,10 @@
 
 The model mixes maximum-likelihood estimates of word pairs and single words
 with a uniform one.  The mixture weights depend on how often the word before
-was seen, and expectation-maximisation learns them on documents that the
-counts leave out.
+was seen.  Expectation-maximisation learns them on a part of the training
+documents, the tuning documents, with counts of the other training documents.
+The scores then use the counts of all training documents, and held-out texts
+have no influence on the model.
 
 Documents are read once and kept as blocks of word numbers.  Each block asks
 for the corpus counts of its distinct words and word pairs; the questions are
@@ -31,6 +33,8 @@ BLOCK_TOKENS = 1_000_000
 SHARD_ENTRIES = 3_000_000
 #: Steps for each doubling in the table of held-out likelihoods.
 STEPS = 4
+#: One in so many training texts, by hash, is a tuning document; copies of a text fall on the same side.
+TUNING_SHARE = 5
 NEVER = -1000
 
 
@@ -56,34 +60,37 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
 def _token_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Blocks of documents as numbers into a list of the block's distinct word hashes."""
 
-    def block(held: bool, ids: list, parts: list[np.ndarray]) -> dict:
+    def block(held: bool, tuning: bool, ids: list, parts: list[np.ndarray]) -> dict:
         vocabulary, tokens = np.unique(np.concatenate(parts), return_inverse=True)
-        return {"held_out": held, "doc_ids": ids, "ends": np.cumsum([len(p) for p in parts]).tolist(),
+        return {"held_out": held, "tuning": tuning, "doc_ids": ids, "ends": np.cumsum([len(p) for p in parts]).tolist(),
                 "vocabulary": _pack_sorted(vocabulary), "tokens": _pack(tokens.astype("<u4"))}
 
-    schema = pa.schema([("held_out", pa.bool_()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
-                        ("vocabulary", pa.binary()), ("tokens", pa.binary())])
+    schema = pa.schema([("held_out", pa.bool_()), ("tuning", pa.bool_()), ("doc_ids", pa.list_(pa.int64())),
+                        ("ends", pa.list_(pa.int64())), ("vocabulary", pa.binary()), ("tokens", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[bool, tuple[list, list]] = {False: ([], []), True: ([], [])}
-        sizes = {False: 0, True: 0}
+        kinds = [(False, False), (False, True), (True, False)]
+        waiting: dict[tuple[bool, bool], tuple[list, list]] = {kind: ([], []) for kind in kinds}
+        sizes = dict.fromkeys(kinds, 0)
         for batch in batches:
-            for doc_id, text, held in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for doc_id, text, *flags in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                kind = tuple(flags)
                 hashes = np.append(hash_words(split_lower(text.as_py())), END)
-                waiting[held][0].append(doc_id)
-                waiting[held][1].append(hashes)
-                sizes[held] += len(hashes)
-                if sizes[held] >= BLOCK_TOKENS:
-                    yield pa.RecordBatch.from_pylist([block(held, *waiting[held])], schema)
-                    waiting[held], sizes[held] = ([], []), 0
-        for held, (ids, parts) in waiting.items():
+                waiting[kind][0].append(doc_id)
+                waiting[kind][1].append(hashes)
+                sizes[kind] += len(hashes)
+                if sizes[kind] >= BLOCK_TOKENS:
+                    yield pa.RecordBatch.from_pylist([block(*kind, *waiting[kind])], schema)
+                    waiting[kind], sizes[kind] = ([], []), 0
+        for kind, (ids, parts) in waiting.items():
             if ids:
-                yield pa.RecordBatch.from_pylist([block(held, ids, parts)], schema)
+                yield pa.RecordBatch.from_pylist([block(*kind, ids, parts)], schema)
 
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = spread(texts).mapInArrow(read, "held_out boolean, doc_ids array<long>, ends array<long>, vocabulary binary, tokens binary")
+    texts = texts.withColumn("tuning", ~F.col("held_out") & (F.pmod(F.xxhash64("text"), F.lit(TUNING_SHARE)) == 0))
+    blocks = spread(texts).mapInArrow(read, "held_out boolean, tuning boolean, doc_ids array<long>, ends array<long>, vocabulary binary, tokens binary")
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
 
 
@@ -106,25 +113,27 @@ class BlockPairs:
 
 
 def _sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry the sum over equal hashes, and the sums themselves."""
+    """For each entry the sums of the columns of ``counts`` over equal hashes, and the sums themselves."""
     order = np.argsort(hashes, kind="stable")
     ranked = hashes[order]
     first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1]))) if len(ranked) else np.empty(0, np.int64)
-    sums = np.add.reduceat(counts[order], first) if len(first) else np.empty(0, np.int64)
-    out = np.empty(len(hashes), np.int64)
-    out[order] = np.repeat(sums, np.diff(np.append(first, len(hashes))))
+    sums = np.add.reduceat(counts[order], first) if len(first) else np.empty((0, counts.shape[1]), np.int64)
+    out = np.empty(counts.shape, np.int64)
+    out[order] = np.repeat(sums, np.diff(np.append(first, len(hashes))), axis=0)
     return out, sums
 
 
 def _corpus_counts(blocks: DataFrame) -> DataFrame:
     """Answer every block with the training counts of its words and pairs, in parts by hash range.
 
-    The rows with block -1 hold the training tokens and distinct words of a part.
+    Tuning blocks also get the counts without tuning documents (``rest_``).
+    The rows with block -1 hold the training tokens and distinct words of a
+    part, with and without tuning documents.
     """
     entries = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
     shards = int(entries // SHARD_ENTRIES) + 1
     edges = np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
-    asked = "shard int, block long, words binary, word_counts binary, pairs binary, pair_counts binary"
+    asked = "shard int, block long, tuning boolean, words binary, word_counts binary, pairs binary, pair_counts binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,6 +144,7 @@ def _corpus_counts(blocks: DataFrame) -> DataFrame:
                 parts = [[0, *np.searchsorted(h, edges), len(h)] for h in (block.words, block.pairs)]
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(range(shards), pa.int32()), "block": pa.array([row["block"]] * shards, pa.int64()),
+                    "tuning": pa.array([row["tuning"]] * shards),
                     **{name: pa.array([pack(values[a:b]) for a, b in zip(cut, cut[1:])], pa.binary())
                        for name, pack, values, cut in (
                            ("words", _pack_sorted, block.words, parts[0]), ("word_counts", _pack, counts[0], parts[0]),
@@ -142,22 +152,28 @@ def _corpus_counts(blocks: DataFrame) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         rows = {name: table.column(name).to_pylist() for name in table.column_names}
-        answers, total, distinct = [], 0, 0
+        answers, total, distinct = {}, [0, 0], [0, 0]
         for name, counted in (("words", "word_counts"), ("pairs", "pair_counts")):
             hashes = np.concatenate([_unpack_sorted(h) for h in rows[name]])
-            each, sums = _sum_by_hash(hashes, np.concatenate([_unpack(c, "<u4") for c in rows[counted]]).astype(np.int64))
-            if name == "words":
-                total, distinct = int(sums.sum()), int(np.count_nonzero(sums))
+            counts = np.concatenate([_unpack(c, "<u4") for c in rows[counted]]).astype(np.int64)
             ends = np.cumsum([0, *(len(h) // 8 for h in rows[name])])
-            answers.append([_pack(each[a:b].astype("<u4")) for a, b in zip(ends, ends[1:])])
+            rest = counts * ~np.repeat(np.array(rows["tuning"], bool), np.diff(ends))
+            each, sums = _sum_by_hash(hashes, np.stack([counts, rest], axis=1))
+            if name == "words":
+                total, distinct = sums.sum(axis=0).tolist(), np.count_nonzero(sums, axis=0).tolist()
+            parts = list(zip(ends, ends[1:], rows["tuning"]))
+            answers[name] = [_pack(each[a:b, 0].astype("<u4")) for a, b, _ in parts] + [b""]
+            answers[f"rest_{name}"] = [_pack(each[a:b, 1].astype("<u4")) if tuning else b"" for a, b, tuning in parts] + [b""]
         n = len(rows["block"])
+        sizes = {"total": total[0], "distinct_words": distinct[0], "rest_total": total[1], "rest_distinct_words": distinct[1]}
         return pa.table({
             "shard": pa.array([*rows["shard"], rows["shard"][0]], pa.int32()), "block": pa.array([*rows["block"], -1], pa.int64()),
-            "words": pa.array([*answers[0], b""], pa.binary()), "pairs": pa.array([*answers[1], b""], pa.binary()),
-            "total": pa.array([0] * n + [total], pa.int64()), "distinct_words": pa.array([0] * n + [distinct], pa.int64())})
+            **{name: pa.array(answers[name], pa.binary()) for name in ("words", "pairs", "rest_words", "rest_pairs")},
+            **{name: pa.array([0] * n + [size], pa.int64()) for name, size in sizes.items()}})
 
-    answers = blocks.select("block", "held_out", "ends", "vocabulary", "tokens").mapInArrow(ask, asked).groupBy("shard").applyInArrow(
-        answer, "shard int, block long, words binary, pairs binary, total long, distinct_words long")
+    answers = blocks.select("block", "held_out", "tuning", "ends", "vocabulary", "tokens").mapInArrow(ask, asked).groupBy("shard").applyInArrow(
+        answer, "shard int, block long, words binary, pairs binary, rest_words binary, rest_pairs binary, "
+        "total long, distinct_words long, rest_total long, rest_distinct_words long")
     return stored(answers, "corpus-counts")
 
 
@@ -178,10 +194,10 @@ class Likelihoods:
 
 
 def learn_weights(table: pd.DataFrame, passes: int = 50) -> np.ndarray:
-    """Mixture weights by bucket (pair, word, uniform) from held-out counts.
+    """Mixture weights by bucket (pair, word, uniform) from the tokens of tuning documents.
 
     ``table`` has ``bucket``, ``count`` and the steps by which the pair's and
-    the word's likelihood exceed the uniform one.  Buckets without held-out
+    the word's likelihood exceed the uniform one.  Buckets without such
     tokens get the weights of the nearest lower bucket.
     """
     weights = np.tile([0.0, 0.9, 0.1], (65, 1))
@@ -205,7 +221,7 @@ def learn_weights(table: pd.DataFrame, passes: int = 50) -> np.ndarray:
 def interpolated_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every document with a model of those for which ``held_out`` is false.
 
-    Words are in lower case for A-Z; each text ends in an end token.  Returns
+    The others are its training documents.  Words are in lower case for A-Z; each text ends in an end token.  Returns
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by single
     words, each count raised by a half) and ``score`` (by the mixture).  Null
@@ -213,24 +229,25 @@ def interpolated_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     blocks = _token_blocks(docs, held_out)
     counts = _corpus_counts(blocks)
-    sizes = counts.where("block = -1").agg(F.sum("total"), F.sum("distinct_words")).first()
-    total, distinct = sizes[0] or 0, sizes[1] or 0
+    sizes = counts.where("block = -1").agg(*(F.sum(c) for c in ("total", "distinct_words", "rest_total", "rest_distinct_words"))).first()
+    total, distinct, rest_total, rest_distinct = (size or 0 for size in sizes)
     answers = counts.where("block >= 0").select("block", "shard", "words", "pairs")
+    rest = counts.where("block >= 0").select("block", "shard", F.col("rest_words").alias("words"), F.col("rest_pairs").alias("pairs"))
 
     def tally(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        p = Likelihoods(rows.to_pylist()[0], answers, total, distinct)
+        p = Likelihoods(rows.to_pylist()[0], answers, rest_total, rest_distinct)
         step = lambda x: np.where(x > 0, np.rint(STEPS * np.log2(np.maximum(x, 1e-300) / p.uniform)), NEVER).astype(np.int64)
         found = pd.DataFrame({"bucket": p.bucket, "pair_step": step(p.pair), "word_step": step(p.word), "count": p.block.pair_counts})
         return pa.Table.from_pandas(found.groupby(["bucket", "pair_step", "word_step"], as_index=False).sum(), preserve_index=False)
 
     columns = ["block", "held_out", "doc_ids", "ends", "vocabulary", "tokens"]
-    left_out = blocks.where("held_out").select(columns)
-    held = (
-        left_out.groupBy("block").cogroup(answers.join(left_out.select("block"), "block", "left_semi").groupBy("block"))
+    tuning = blocks.where("tuning").select(columns)
+    tallied = (
+        tuning.groupBy("block").cogroup(rest.join(tuning.select("block"), "block", "left_semi").groupBy("block"))
         .applyInArrow(tally, "bucket long, pair_step long, word_step long, count long")
         .groupBy("bucket", "pair_step", "word_step").agg(F.sum("count").alias("count")).toPandas()
     )
-    weights = learn_weights(held.sort_values(list(held.columns)))
+    weights = learn_weights(tallied.sort_values(list(tallied.columns)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         row = rows.to_pylist()[0]

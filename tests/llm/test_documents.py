@@ -168,6 +168,14 @@ def test_language_model_counts_and_gain(docs, no_docs):
     assert language_model.interpolated_scores(no_docs, F.lit(False)).count() == 0
 
 
+def test_held_out_texts_leave_the_language_model_alone(docs):
+    held = F.col("doc_id") % 3 == 1
+    other = docs.withColumn("text", F.when(held & (F.col("doc_id") > 1), F.lit("one two one two")).otherwise(F.col("text")))
+    before, after = (rows(language_model.interpolated_scores(d, held)) for d in (docs, other))
+    same = [i for i in before if i % 3 != 1 or i == 1]
+    assert [after[i]["score"] for i in same] == pytest.approx([before[i]["score"] for i in same], rel=1e-12)
+
+
 def test_quality_counts(docs, no_docs, spark):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
     model = quality.train_quality_model(docs, labels)
