@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneltide.llm import (
-    language_model, packing, passages, pieces, quality, sharding, shingle_join, token_totals, vector_links, warc,
+    byte_network, language_model, packing, passages, pieces, quality, sharding, shingle_join, token_totals, vector_links, warc,
 )
 from paneltide.session import read_table, scratch_path
 
@@ -74,3 +74,12 @@ def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = token_totals.TokenTotals(spark, scratch_path(spark, "token-totals"))
     totals.commit(0, inserted=token_totals.count_tokens(read_table(spark, data_dir, "documents"), "byte_bpe_50k"))
     return totals.totals()
+
+
+def byte_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by its bytes alone; labels of a quarter of the ids stay unseen for a fair test."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    network = byte_network.train_byte_network(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return byte_network.score_documents(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
