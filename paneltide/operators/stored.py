@@ -83,7 +83,8 @@ def top_emitters_by_cluster(assignments: DataFrame, n: int = 10) -> DataFrame:
     the shuffle, so each task sends at most ``n`` rows per cluster.  Values
     are rounded after ranking.
     """
-    return _top_rows(assignments, n, ("country", "batch_id", "id"))
+    # Rows without a surrogate id are one per entity and batch, so the code settles their ties.
+    return _top_rows(assignments, n, ("country", "batch_id", "id" if "id" in assignments.columns else "iso_code"))
 
 
 def register_report_views(assignments: DataFrame) -> None:
@@ -228,7 +229,7 @@ def stats_count_mismatch(assignments: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def _score_against(arr: Column, cols: list[str]) -> Column:
+def silhouette_score(arr: Column, cols: list[str]) -> Column:
     """Silhouette of the row's point from its batch's array of cluster statistics."""
     norm2 = reduce(add, [F.col(c) * F.col(c) for c in cols])
 
@@ -268,7 +269,7 @@ def silhouette_by_batch(points: DataFrame, features: list[str], batch: str = "ba
     arrays = per_cluster.groupBy(batch).agg(
         F.collect_list(F.struct("cluster", "n", "q", *[f"m{j}" for j in range(len(fcols))])).alias("_cl")
     )
-    scored = scaled.join(arrays, batch).withColumn("_s", _score_against(F.col("_cl"), fcols))
+    scored = scaled.join(arrays, batch).withColumn("_s", silhouette_score(F.col("_cl"), fcols))
     return scored.groupBy(batch).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.size("_cl")).cast("long").alias("clusters"),

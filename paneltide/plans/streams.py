@@ -20,21 +20,24 @@ from paneltide.operators.cluster import cluster_profiles, empty_assignments
 from paneltide.operators.grouped_kmeans import kmeans_by_group
 from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates, supported_profiles
 from paneltide.operators.ranking import previous_in_group
-from paneltide.operators.stored import silhouette_by_batch
-from paneltide.plans.raw import RAW
+from paneltide.operators.stored import register_report_views, silhouette_by_batch
+from paneltide.operators.tier_model import TierModel, learn_tiers
+from paneltide.plans.raw import RAW, run_reduction
 from paneltide.session import checkpoint_root, read_table, scratch_path
-from paneltide.sources.messages import classify_records, topic_scan
+from paneltide.sources.messages import classify_records, json_encode, topic_publish, topic_scan
 from paneltide.sources.raw import raw_scan, reduce_raw
-from paneltide.sources.results import ParquetResultStore
-from paneltide.spec import DEFAULT_SPEC, MEASURES, PROFILE_COLUMNS
+from paneltide.sources.results import STORED_ASSIGNMENTS, ParquetResultStore
+from paneltide.spec import DEFAULT_SPEC, DEFAULT_TOPIC, MEASURES, PROFILE_COLUMNS
 from paneltide.streaming.batch import gate_status, profile_is_complete
 from paneltide.streaming.jobs import (
     clustering_stream,
     ingest_stream,
     read_running_profiles,
+    read_tiered_profiles,
     read_upserted_panel,
     run_to_completion,
     running_profiles_stream,
+    tiered_profiles_stream,
     upsert_stream,
     utc_day_batch,
 )
@@ -127,6 +130,45 @@ def running_entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_running_profiles(spark, store)
 
 
+def panel_tiers_for_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's entities in tiers learnt once from the whole panel.
+
+    The learned tiers are saved, read back and applied to the stream's running
+    profiles without refitting, so a tier means the same in every run and for
+    every entity, whoever else is in the topic.
+    """
+    spec = DEFAULT_SPEC
+    checkpoint_root(spark)
+    # Clustering reads the profiles several times, the panel only once.
+    panel = complete_profiles(supported_profiles(clean_panel(read_table(spark, data_dir, "emission_panel")))).checkpoint(eager=True)
+    saved = scratch_path(spark, "tier-model")
+    learn_tiers(panel, spec).save(spark, saved)
+    model = TierModel.load(spark, saved)
+    store = _run(spark, "panel-tiers", lambda st, cp: tiered_profiles_stream(_records_stream(spark, data_dir), model, st, cp))
+    return read_tiered_profiles(spark, store).where(F.col("cluster").isNotNull()).select(
+        *spec.entity, *spec.features, "cluster", *[model.tier_mean(c).alias(f"tier_{c}") for c in spec.features])
+
+
+def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project end to end: from the raw file through topic, stream and store to the report.
+
+    The reduced panel is written, each of its rows published as one message,
+    the published topic read back as a stream and clustered as one
+    micro-batch.  Assignments and statistics go to the result tables, entities
+    whose text does not fit to quarantine, and both reports are served as
+    views over the rows this run stored.
+    """
+    work = scratch_path(spark, "raw-to-reports")
+    reduced, _ = run_reduction(spark, f"{data_dir.rstrip('/')}/{RAW}.parquet", f"{work}/reduced")
+    topic_publish(json_encode(reduced), folder=f"{work}/topic")
+    store = ParquetResultStore(f"{work}/tables")
+    published = topic_scan(spark, folder=f"{work}/topic/topic={DEFAULT_TOPIC}")
+    run_to_completion(clustering_stream(published, store, f"{work}/checkpoint", on_error="raise"))
+    register_report_views(
+        store.read(spark, "co2_clusters") if store.exists(spark, "co2_clusters") else spark.createDataFrame([], STORED_ASSIGNMENTS))
+    return spark.table("top_emitters_by_cluster")
+
+
 def _daily_profile_groups(records: DataFrame) -> DataFrame:
     """Per UTC day and entity: decoded-row counts and the profile, from one parse of the records."""
     spec = DEFAULT_SPEC

@@ -14,6 +14,7 @@ from paneltide.operators.cluster import (
     tier_legend as legend,
     top_members as top_per_cluster,
 )
+from paneltide.operators.cluster_counts import compare_cluster_counts as compare_counts
 from paneltide.operators.profiles import (
     clustering_exclusions as exclusions,
     complete_profiles as complete,
@@ -144,8 +145,8 @@ def top_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_per_cluster(cluster_entities(spark, data_dir), 5)
 
 
-def with_rank(df: DataFrame, order: list) -> DataFrame:
-    """Sort by ``order`` and add a 1-based ``rank`` (for short, already-limited results)."""
-    from pyspark.sql import Window
-
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole panel in two to six clusters, with each number's cost and silhouette, to check the choice of three tiers."""
+    checkpoint_root(spark)
+    profiles = complete(supported_profiles(clean_rows(_panel(spark, data_dir)))).checkpoint(eager=True)
+    return compare_counts(profiles)

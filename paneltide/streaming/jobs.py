@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paneltide.operators.clean import clean_panel
-from paneltide.operators.profiles import min_support, profile_aggregates
+from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates
+from paneltide.operators.tier_model import TierModel
 from paneltide.sources.messages import decode_messages
 from paneltide.sources.results import ParquetResultStore
 from paneltide.spec import DEFAULT_SPEC, MEASURES, PROFILE_COLUMNS, PanelSpec
@@ -156,6 +157,24 @@ def running_profiles_stream(records: DataFrame, store: ParquetResultStore, check
     return run_stream(state, _changed_rows_sink(store, "profiles"), checkpoint, trigger, output_mode="update")
 
 
+def tiered_profiles_stream(records: DataFrame, model: TierModel, store: ParquetResultStore, checkpoint: str,
+                           trigger: str | None = None, spec: PanelSpec = DEFAULT_SPEC) -> StreamingQuery:
+    """Running profiles, each with the tier that a saved model gives it at that moment.
+
+    Nothing is refitted, so a profile's tier changes only when the profile
+    itself does.
+    """
+    clean = clean_panel(decode_messages(records, keep=()), spec)
+    state = clean.groupBy(*spec.entity).agg(*profile_aggregates(spec)).withColumn("cluster", model.tier())
+    return run_stream(state, _changed_rows_sink(store, "tiered_profiles"), checkpoint, trigger, output_mode="update")
+
+
+def read_tiered_profiles(spark: SparkSession, store: ParquetResultStore, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The current complete profiles of ``tiered_profiles_stream`` with their tier."""
+    current = read_current(spark, store, "tiered_profiles", list(spec.entity))
+    return complete_profiles(min_support(current, spec)).select(*PROFILE_COLUMNS, "cluster")
+
+
 def read_running_profiles(spark: SparkSession, store: ParquetResultStore,
                           spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Current running profiles after the minimum-support rule."""
