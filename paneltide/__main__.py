@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
                    help="a property of the database connection, such as driver=org.postgresql.Driver")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger", default="15 seconds")
+    s.add_argument("--max-records", type=int, help="most Kafka records in one micro-batch, to work off a backlog in steps")
     p = sub.add_parser("publish", help="publish every row of a Parquet table once, as JSON messages")
     p.add_argument("table_path")
     p.add_argument("--servers", help="Kafka bootstrap servers")
@@ -65,6 +66,9 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("store")
     c.add_argument("table")
     c.add_argument("keys", help="comma-separated key columns")
+    i = sub.add_parser("index", help="copy a stored result table so that look-ups by country read little")
+    i.add_argument("table_path")
+    i.add_argument("out_path")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
@@ -87,7 +91,8 @@ def main(argv: list[str] | None = None) -> None:
 
         store = (JdbcResultStore(args.jdbc, dict(p.split("=", 1) for p in args.property)) if args.jdbc
                  else ParquetResultStore(args.store))
-        records = topic_scan(spark, topic=args.topic, servers=args.servers, folder=args.folder)
+        records = topic_scan(spark, topic=args.topic, servers=args.servers, folder=args.folder,
+                             max_offsets_per_trigger=args.max_records)
         query = clustering_stream(records, store, args.checkpoint, trigger=args.trigger)
         query.awaitTermination()
     elif args.command == "publish":
@@ -99,6 +104,10 @@ def main(argv: list[str] | None = None) -> None:
         from paneltide.streaming.jobs import compact
 
         print(compact(spark, ParquetResultStore(args.store), args.table, args.keys.split(",")))
+    elif args.command == "index":
+        from paneltide.sources.results import write_lookup_copy
+
+        write_lookup_copy(spark.read.parquet(args.table_path), args.out_path)
 
 
 if __name__ == "__main__":

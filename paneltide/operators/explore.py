@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paneltide.functions.missing import is_missing
-from paneltide.operators.ranking import with_global_rank
+from paneltide.operators.selection import exact_quantiles
 from paneltide.spec import PANEL_COLUMNS
 
 
@@ -134,9 +134,17 @@ def keyless_entities(df: DataFrame, key: str = "iso_code", name: str = "country"
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows; NULL equals NULL and NaN equals NaN, as Spark groups them."""
+    """Rows minus distinct rows; NULL equals NULL and NaN equals NaN.
+
+    Rows are told apart by two 64-bit hashes from different starts, so two
+    numbers per row are shuffled, however wide the table is.  NULLs count by
+    their column, since a hash passes over them.
+    """
+    columns = [F.col(c) for c in df.columns]
+    empty = F.concat(*[c.isNull().cast("int").cast("string") for c in columns])
+    digests = df.select(F.xxhash64(empty, *columns).alias("_a"), F.xxhash64(F.lit("row"), empty, *columns).alias("_b"))
     return (
-        df.groupBy(*df.columns)
+        digests.groupBy("_a", "_b")
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
     )
@@ -182,82 +190,37 @@ def _moment_structs(df: DataFrame, measures: tuple[str, ...]) -> DataFrame:
     return df.agg(*aggs)
 
 
+def _quantile_names(quantiles: tuple[float, ...]) -> dict[str, float]:
+    return {f"q{round(p * 100)}": p for p in quantiles}
+
+
 def describe_measures(df: DataFrame, measures: tuple[str, ...] = ("co2_per_capita", "co2", "gdp"),
                       quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per measure.
 
     Quartiles interpolate linearly between order statistics at position
-    p * (n - 1).  The order statistics come from global ranks over
-    (measure, value), so no task ever holds a whole measure's values.
+    p * (n - 1); ``exact_quantiles`` selects them without sorting the table.
     """
-    spark = df.sparkSession
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), _nan_free(df, m).alias("value")) for m in measures]))
-    ).where(F.col("value").isNotNull())
-    moments = _moment_structs(df, measures).first()
-    counts = {m: int(moments[f"n{i}"]) for i, m in enumerate(measures)}
-    # Global rank of the k-th smallest value of each measure: measures sort by name.
-    start, offset = {}, 0
-    for m in sorted(measures):
-        start[m] = offset
-        offset += counts[m]
-    wanted = {}
-    for m in measures:
-        n = counts[m]
-        if n == 0:
-            continue
-        for p in quantiles:
-            pos = p * (n - 1)
-            lo = int(pos // 1)
-            wanted[(m, p)] = (start[m] + lo, start[m] + min(lo + 1, n - 1), pos - lo)
-    values = {}
-    if wanted:
-        ranks = sorted({r for a, b, _ in wanted.values() for r in (a, b)})
-        picked = (
-            with_global_rank(long, ["measure", "value"])
-            .where(F.col("_rank").isin(ranks))
-            .select("_rank", "value")
-            .collect()
-        )
-        values = {int(r["_rank"]): r["value"] for r in picked}
-    rows = []
-    for i, m in enumerate(measures):
-        qs = []
-        for p in quantiles:
-            if (m, p) not in wanted:
-                qs.append(None)
-                continue
-            a, b, frac = wanted[(m, p)]
-            va, vb = values[a], values[b]
-            qs.append(va + (vb - va) * frac if frac else va)
-        n = counts[m]
-        rows.append((m, n, moments[f"mean{i}"], moments[f"std{i}"], moments[f"min{i}"], *qs, moments[f"max{i}"]))
-    return spark.createDataFrame(
-        rows,
-        "measure string, count bigint, mean double, std double, min double, q25 double, q50 double, "
-        "q75 double, max double",
-    )
+    names = _quantile_names(quantiles)
+    values = F.inline(F.array(*[F.struct(F.lit(i).alias("_pos"), _nan_free(df, m).alias("value")) for i, m in enumerate(measures)]))
+    picked = exact_quantiles(df.select(values), ["_pos"], names)
+    moments = _moment_structs(df, measures).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pos"), F.lit(m).alias("measure"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
+                 F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
+        for i, m in enumerate(measures)])))
+    return moments.join(picked, "_pos", "left").orderBy("_pos").select("measure", "count", "mean", "std", "min", *names, "max")
 
 
 def describe_measures_by_bin(df: DataFrame, measures: tuple[str, ...] = ("co2_per_capita", "co2", "gdp"),
                              col: str = "year", width: int = 10,
                              quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """``describe_measures`` within each right-closed period bin, for every measure with a value there.
-
-    Every step is distributed.  Values get global ranks over (bin, measure,
-    value); a table with one row per bin and measure holds its count,
-    moments and the start rank of its values, from which the ranks of the
-    order statistics follow.  The values at those ranks are picked in one
-    grouped aggregate and interpolated at position p * (n - 1).
-    """
-    from pyspark.sql import Window
-
-    spark = df.sparkSession
-    schema = ("bin_lo int, bin_hi int, measure string, count bigint, mean double, std double, min double, "
-              + ", ".join(f"q{round(p * 100)} double" for p in quantiles) + ", max double")
+    """``describe_measures`` within each right-closed period bin, for every measure with a value there."""
+    names = _quantile_names(quantiles)
     anchor = min_value(df, col)
     if anchor is None:
-        return spark.createDataFrame([], schema)
+        return df.sparkSession.createDataFrame(
+            [], "bin_lo int, bin_hi int, measure string, count bigint, mean double, std double, min double, "
+                + ", ".join(f"{q} double" for q in names) + ", max double")
     lo, hi = bin_bounds(F.col(col), anchor, width)
     values = F.array(*[F.struct(F.lit(i).alias("_pos"), F.lit(m).alias("measure"), _nan_free(df, m).alias("value"))
                        for i, m in enumerate(measures)])
@@ -266,45 +229,11 @@ def describe_measures_by_bin(df: DataFrame, measures: tuple[str, ...] = ("co2_pe
         .where(F.col("bin_lo").isNotNull() & F.col("value").isNotNull())
     )
     keys = ["bin_lo", "_pos"]
-    # One row per bin and measure; the running count over that small table
-    # gives the rank where each group's values start.
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    groups = (
-        long.groupBy(*keys, "bin_hi", "measure")
-        .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-             F.min("value").alias("min"), F.max("value").alias("max"))
-        .withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    )
-    for i, p in enumerate(quantiles):
-        pos = F.lit(p) * (F.col("count") - 1)
-        groups = groups.withColumns({
-            f"_lo{i}": F.floor(pos).cast("long"),
-            f"_hi{i}": F.least(F.floor(pos).cast("long") + 1, F.col("count") - 1),
-            f"_f{i}": pos - F.floor(pos),
-        })
-    groups = groups.checkpoint(eager=True)
-    positions = groups.select(*keys, "_start", *[f"_{e}{i}" for i in range(len(quantiles)) for e in ("lo", "hi")])
-    at = F.col("_rank") - F.col("_start")
-    wanted = F.lit(False)
-    for i in range(len(quantiles)):
-        wanted = wanted | (at == F.col(f"_lo{i}")) | (at == F.col(f"_hi{i}"))
-    picked = (
-        with_global_rank(long.select(*keys, "value"), [*keys, "value"])
-        .join(positions, keys)
-        .where(wanted)
-        .groupBy(*keys)
-        .agg(*[F.max(F.when(at == F.col(f"_{e}{i}"), F.col("value"))).alias(f"_v{e}{i}")
-               for i in range(len(quantiles)) for e in ("lo", "hi")])
-    )
-    qcols = []
-    for i, p in enumerate(quantiles):
-        a, b, f = F.col(f"_vlo{i}"), F.col(f"_vhi{i}"), F.col(f"_f{i}")
-        qcols.append(F.when(f == 0, a).otherwise(a + (b - a) * f).alias(f"q{round(p * 100)}"))
-    return (
-        groups.join(picked, keys)
-        .orderBy(*keys)
-        .select("bin_lo", "bin_hi", "measure", "count", "mean", "std", "min", *qcols, "max")
-    )
+    moments = long.groupBy(*keys, "bin_hi", "measure").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return moments.join(exact_quantiles(long, keys, names), keys).orderBy(*keys).select(
+        "bin_lo", "bin_hi", "measure", "count", "mean", "std", "min", *names, "max")
 
 
 def approx_describe_measures(df: DataFrame, measures: tuple[str, ...] = ("co2_per_capita", "co2", "gdp"),

@@ -196,6 +196,7 @@ def topic_scan(
     stream: bool = True,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to a topic from the earliest offset, as a stream (default) or a batch.
 
@@ -204,7 +205,9 @@ def topic_scan(
     pattern.  A file source keeps its
     progress in the stream's checkpoint, so a restart resumes without repeats.
     ``min_partitions`` asks the Kafka source to split topic partitions so
-    that parsing runs on at least that many tasks.
+    that parsing runs on at least that many tasks; ``max_offsets_per_trigger``
+    bounds the records of one micro-batch, so a stream that starts on a long
+    backlog works it off in steps.  Each step is clustered on its own.
     """
     if servers:
         reader = spark.readStream if stream else spark.read
@@ -216,6 +219,8 @@ def topic_scan(
         )
         if min_partitions:
             reader = reader.option("minPartitions", min_partitions)
+        if max_offsets_per_trigger and stream:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
     if not folder:
         raise ValueError("give Kafka servers or a folder holding the topic's records")
