@@ -29,8 +29,9 @@ from paneltide.llm.words import hash_words, mix, split_lower
 
 #: Stands for the end of a text, and before its first word for the beginning.
 END = np.uint64(0x5EED0FE0D0C0FFEE)
-BLOCK_TOKENS = 1_000_000
-SHARD_ENTRIES = 3_000_000
+#: Tokens that a block holds, and entries that one task counts at once; both bound a task's memory.
+BLOCK_TOKENS = 600_000
+SHARD_ENTRIES = 1_000_000
 #: Steps for each doubling in the table of held-out likelihoods.
 STEPS = 4
 #: One in so many training texts, by hash, is a tuning document; copies of a text fall on the same side.
@@ -40,7 +41,7 @@ NEVER = -1000
 
 def _pack(values: np.ndarray) -> bytes:
     """Whole numbers with their first bytes together, then the second ones and so on, so that unused high bytes compress away."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
@@ -141,11 +142,13 @@ def _corpus_counts(blocks: DataFrame) -> DataFrame:
                 block = BlockPairs(row["ends"], row["vocabulary"], row["tokens"])
                 seen = np.uint32(0 if row["held_out"] else 1)
                 counts = (np.bincount(block.tokens, minlength=len(block.words)).astype("<u4") * seen, block.pair_counts[block.order].astype("<u4") * seen)
-                parts = [[0, *np.searchsorted(h, edges), len(h)] for h in (block.words, block.pairs)]
+                parts = [np.array([0, *np.searchsorted(h, edges), len(h)]) for h in (block.words, block.pairs)]
+                # Only shards that the block asks get a row, so there are never more rows than words and pairs.
+                asked_shards = np.flatnonzero((np.diff(parts[0]) > 0) | (np.diff(parts[1]) > 0))
                 yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(range(shards), pa.int32()), "block": pa.array([row["block"]] * shards, pa.int64()),
-                    "tuning": pa.array([row["tuning"]] * shards),
-                    **{name: pa.array([pack(values[a:b]) for a, b in zip(cut, cut[1:])], pa.binary())
+                    "shard": pa.array(asked_shards, pa.int32()), "block": pa.array([row["block"]] * len(asked_shards), pa.int64()),
+                    "tuning": pa.array([row["tuning"]] * len(asked_shards)),
+                    **{name: pa.array([pack(values[cut[i] : cut[i + 1]]) for i in asked_shards], pa.binary())
                        for name, pack, values, cut in (
                            ("words", _pack_sorted, block.words, parts[0]), ("word_counts", _pack, counts[0], parts[0]),
                            ("pairs", _pack_sorted, block.pairs, parts[1]), ("pair_counts", _pack, counts[1], parts[1]))}})
