@@ -286,3 +286,27 @@ def stored_batch_silhouette(assignments: DataFrame) -> DataFrame:
     points = rows.select("batch_id", "cluster", *[F.col(c).cast("double").alias(c) for c in features])
     out = silhouette_by_batch(points, features)
     return out.where((F.col("rows") >= 2) & (F.col("clusters") >= 2)).select("batch_id", "rows", "clusters", "silhouette")
+
+
+def rebuild_cluster_stats(assignments: DataFrame) -> DataFrame:
+    """The statistics of every batch, computed again from its latest stored assignments.
+
+    Means are exact means of the stored decimals, rounded to their stored
+    places; the silhouette is not rounded.  ``processing_time`` is the write
+    time of the assignments, so both tables then agree on the latest write.
+    """
+    rows = latest_writes(assignments).where(F.col("cluster").isNotNull())
+    means = (("avg_co2", "decimal(15,4)"), ("avg_co2_per_capita", "decimal(15,4)"), ("avg_gdp", "decimal(20,4)"))
+    stats = rows.groupBy("batch_id", "cluster").agg(
+        F.count(F.lit(1)).cast("int").alias("num_countries"),
+        *[round_half_up(_exact_mean(m), 4).cast(t).alias(f"{m}_cluster") for m, t in means],
+        F.max("processing_time").alias("processing_time"),
+    )
+    scores = stored_batch_silhouette(assignments).select("batch_id", F.col("silhouette").alias("silhouette_score"))
+    return stats.join(scores, "batch_id", "left")
+
+
+def without_assignments(stats: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Stored statistics whose batch has no assignments left to rebuild them from."""
+    kept = latest_writes(assignments).where(F.col("cluster").isNotNull()).select("batch_id").distinct()
+    return stats.join(kept, "batch_id", "left_anti").select(*stats.columns)

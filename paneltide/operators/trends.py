@@ -159,3 +159,74 @@ def efficiency_by_wealth_quartile(profiles: DataFrame, groups: int = 4) -> DataF
         )
         .orderBy("quartile")
     )
+
+
+def _entity_years(clean: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """One row per entity and year with the mean of each measure's known values."""
+    return distinct_rows(clean).groupBy("country", "iso_code", "year").agg(*[F.avg(m).alias(m) for m in measures])
+
+
+def emission_drivers(clean: DataFrame) -> DataFrame:
+    """Each year's change in CO2, split into the parts of population, wealth and carbon intensity.
+
+    CO2 is population times GDP per person times CO2 per GDP.  The logarithmic
+    mean of both years' CO2 weighs the change of each factor, so the parts add
+    up to the change without a remainder.  An entity counts in a year if all
+    three measures are known and above 0 there and in the year before.
+    """
+    measures = ("population", "gdp", "co2")
+    usable = " AND ".join(f"{m} > 0 AND {m} < CAST('Infinity' AS DOUBLE)" for m in measures)
+    # At most one row per year and entity reaches a window.
+    before = Window.partitionBy("country", "iso_code").orderBy("year")
+    pairs = (
+        _entity_years(clean, measures).where(usable)
+        .withColumns({f"_{m}": F.lag(m).over(before) for m in (*measures, "year")})
+        .where("_year = year - 1")
+    )
+    growth = {m: F.log(F.col(m)) - F.log(F.col(f"_{m}")) for m in measures}
+    weight = F.when(growth["co2"] == 0, F.col("co2")).otherwise(F.try_divide(F.col("co2") - F.col("_co2"), growth["co2"]))
+    return pairs.groupBy("year").agg(
+        F.count(F.lit(1)).alias("entities"),
+        F.sum(F.col("co2") - F.col("_co2")).alias("co2_change"),
+        F.sum(weight * growth["population"]).alias("population_effect"),
+        F.sum(weight * (growth["gdp"] - growth["population"])).alias("wealth_effect"),
+        F.sum(weight * (growth["co2"] - growth["gdp"])).alias("intensity_effect"),
+    ).orderBy("year")
+
+
+def tier_emissions_by_year(clean: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per tier and year: the entities with CO2 data, their total and its share of all tiers' total.
+
+    ``tiers`` gives every entity one ``cluster``, which holds for all years.
+    """
+    observed = distinct_rows(clean).where(F.col("co2").isNotNull()).groupBy("country", "iso_code", "year").agg(F.sum("co2").alias("co2"))
+    totals = (
+        observed.join(tiers.select("country", "iso_code", "cluster"), ["country", "iso_code"])
+        .groupBy("cluster", "year").agg(F.count(F.lit(1)).alias("entities"), F.sum("co2").alias("total_co2"))
+    )
+    whole = F.sum("total_co2").over(Window.partitionBy("year"))  # one row per tier
+    return totals.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("total_co2"), whole)).orderBy("cluster", "year")
+
+
+def fill_gaps(clean: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """One row per entity and year, with unknown measures on the line between the known years around them.
+
+    Known values stay as they are, and nothing is filled before the first or
+    after the last one.  ``filled`` counts the row's filled measures.
+    """
+    order = Window.partitionBy("country", "iso_code").orderBy("year")  # at most one row per year
+    so_far, from_here = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+    rows = _entity_years(clean, measures)
+    around = {}
+    for m in measures:
+        known = F.when(F.col(m).isNotNull(), F.struct(F.col("year").alias("year"), F.col(m).alias("value")))
+        around[f"_a_{m}"] = F.last(known, ignorenulls=True).over(so_far)
+        around[f"_b_{m}"] = F.first(known, ignorenulls=True).over(from_here)
+    lines = {}
+    for m in measures:
+        a, b = F.col(f"_a_{m}"), F.col(f"_b_{m}")
+        step = F.try_divide(b["value"] - a["value"], b["year"] - a["year"])
+        lines[m] = F.when(F.col(m).isNotNull(), F.col(m)).otherwise(a["value"] + step * (F.col("year") - a["year"]))
+    filled = sum((F.col(m).isNull() & lines[m].isNotNull()).cast("int") for m in measures)
+    return rows.withColumns(around).select(
+        "country", "year", "iso_code", *[lines[m].alias(m) for m in measures], filled.alias("filled"))

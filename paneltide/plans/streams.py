@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paneltide.functions.missing import valid_code
 from paneltide.operators.clean import clean_panel
-from paneltide.operators.cluster import cluster_profiles, empty_assignments
+from paneltide.operators.cluster import cluster_entities, cluster_profiles, empty_assignments
 from paneltide.operators.grouped_kmeans import kmeans_by_group
 from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates, supported_profiles
 from paneltide.operators.ranking import previous_in_group
@@ -24,7 +24,7 @@ from paneltide.operators.stored import register_report_views, silhouette_by_batc
 from paneltide.operators.tier_model import TierModel, learn_tiers
 from paneltide.plans.raw import RAW, run_reduction
 from paneltide.session import checkpoint_root, read_table, scratch_path
-from paneltide.sources.messages import classify_records, json_encode, topic_publish, topic_scan
+from paneltide.sources.messages import classify_records, decode_messages, json_encode, topic_publish, topic_scan
 from paneltide.sources.raw import raw_scan, reduce_raw
 from paneltide.sources.results import STORED_ASSIGNMENTS, ParquetResultStore
 from paneltide.spec import DEFAULT_SPEC, DEFAULT_TOPIC, MEASURES, PROFILE_COLUMNS
@@ -37,6 +37,7 @@ from paneltide.streaming.jobs import (
     read_upserted_panel,
     run_to_completion,
     running_profiles_stream,
+    tier_tagging_stream,
     tiered_profiles_stream,
     upsert_stream,
     utc_day_batch,
@@ -130,6 +131,14 @@ def running_entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_running_profiles(spark, store)
 
 
+def tag_stream_with_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded record of the topic with the tier its country was last stored under at that time."""
+    assignments = read_table(spark, data_dir, "co2_clusters")
+    store = _run(spark, "tagged-records", lambda st, cp: tier_tagging_stream(_records_stream(spark, data_dir), assignments, st, cp))
+    return store.read(spark, "tagged").select(
+        "partition", "offset", "timestamp", "country", "year", "iso_code", "co2", "cluster", F.col("stored_batch_id").alias("batch_id"), "stored_at")
+
+
 def panel_tiers_for_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's entities in tiers learnt once from the whole panel.
 
@@ -232,6 +241,21 @@ def daily_batch_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.assignments.select(F.col("batch_id").cast("int"), *PROFILE_COLUMNS, "cluster")
 
 
+def daily_vs_overall_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's tier per replayed day beside its tier when all records are clustered together.
+
+    Entities without a tier on any day have one row without a day.
+    ``agreement_pct`` says how far a day's tiers can be trusted.
+    """
+    entity = list(DEFAULT_SPEC.entity)
+    days = daily_batch_clustering(spark, data_dir).select("batch_id", *entity, F.col("cluster").alias("day_cluster"))
+    everything = complete_profiles(supported_profiles(clean_panel(decode_messages(read_table(spark, data_dir, "emission_messages"))))).checkpoint(eager=True)
+    overall = cluster_entities(everything).select(*entity, F.col("cluster").alias("overall_cluster"))
+    both = overall.join(days, entity, "left").withColumn("agrees", F.col("day_cluster") == F.col("overall_cluster"))
+    shares = both.where("batch_id IS NOT NULL").groupBy("batch_id").agg((100.0 * F.count_if("agrees") / F.count(F.lit(1))).alias("agreement_pct"))
+    return both.join(shares, "batch_id", "left").select("batch_id", *entity, "day_cluster", "overall_cluster", "agrees", "agreement_pct")
+
+
 def daily_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clustered day of the replay: entities, clusters, smallest and largest cluster, silhouette.
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paneltide.operators import trends
 from paneltide.operators.clean import clean_panel
 from paneltide.operators.profiles import complete_profiles, supported_profiles
-from paneltide.plans.tiers import CLEAN_PANEL_SQL, COMPLETE_PROFILES_SQL, ENTITY_PROFILES_SQL
+from paneltide.plans.tiers import CLEAN_PANEL_SQL, COMPLETE_PROFILES_SQL, ENTITY_PROFILES_SQL, cluster_entities
 from paneltide.session import read_table
+from paneltide.spec import MEASURES
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +123,49 @@ e AS (SELECT country, iso_code, min(year) AS y0, max(year) AS y1,
 SELECT country, iso_code, y0, y1, g1 - g0 AS gdp_change, c1 - c0 AS co2_change
 FROM e WHERE y1 > y0 AND g1 > g0 AND c1 < c0
 """
+
+
+def emission_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives emissions: each year's change in CO2 by population, GDP per person and CO2 per GDP."""
+    return trends.emission_drivers(_clean(spark, data_dir))
+
+
+_ENTITY_YEARS_SQL = f"""
+SELECT country, iso_code, year, avg(population) AS population, avg(gdp) AS gdp, avg(co2) AS co2, avg(co2_per_capita) AS co2_per_capita
+FROM (SELECT DISTINCT * FROM ({CLEAN_PANEL_SQL})) GROUP BY ALL
+"""
+EMISSION_DRIVERS_SQL = f"""
+WITH y AS (SELECT * FROM ({_ENTITY_YEARS_SQL}) WHERE population > 0 AND gdp > 0 AND co2 > 0 AND isfinite(population) AND isfinite(gdp) AND isfinite(co2)),
+p AS (SELECT b.year, a.population AS p0, b.population AS p1, a.gdp AS g0, b.gdp AS g1, a.co2 AS c0, b.co2 AS c1,
+             CASE WHEN a.co2 = b.co2 THEN b.co2 ELSE (b.co2 - a.co2) / ln(b.co2 / a.co2) END AS l
+      FROM y a JOIN y b ON a.country = b.country AND a.iso_code = b.iso_code AND b.year = a.year + 1)
+SELECT year, count(*) AS entities, sum(c1 - c0) AS co2_change, sum(l * ln(p1 / p0)) AS population_effect,
+       sum(l * ln((g1 / p1) / (g0 / p0))) AS wealth_effect, sum(l * ln((c1 / g1) / (c0 / g0))) AS intensity_effect
+FROM p GROUP BY year ORDER BY year
+"""
+
+
+def fill_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel by entity and year, with gaps in a measure filled from the known years around them."""
+    return trends.fill_gaps(_clean(spark, data_dir), MEASURES)
+
+
+def _filled_sql(m: str) -> str:
+    before, after = (
+        f"(SELECT {pick}({{}}, k.year) FROM y k WHERE k.country = y.country AND k.iso_code = y.iso_code AND k.{m} IS NOT NULL AND k.year {side} y.year)"
+        for pick, side in (("arg_max", "<"), ("arg_min", ">")))
+    value, year = f"k.{m}", "k.year"
+    return (f"coalesce({m}, {before.format(value)} + ({after.format(value)} - {before.format(value)}) * (year - {before.format(year)}) "
+            f"/ ({after.format(year)} - {before.format(year)}))")
+
+
+FILL_PANEL_GAPS_SQL = f"""
+WITH y AS ({_ENTITY_YEARS_SQL}), f AS (
+  SELECT country, year, iso_code, {", ".join(f"{_filled_sql(m)} AS {m}, {m} IS NULL AS no_{m}" for m in MEASURES)} FROM y)
+SELECT country, year, iso_code, {", ".join(MEASURES)}, {" + ".join(f"CAST(no_{m} AND {m} IS NOT NULL AS INTEGER)" for m in MEASURES)} AS filled FROM f
+"""
+
+
+def tier_emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each CO2 tier of the whole panel emitted in every year, and its share of the year's total."""
+    return trends.tier_emissions_by_year(_clean(spark, data_dir), cluster_entities(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paneltide.operators.asof import latest_before
 from paneltide.operators.clean import clean_panel
 from paneltide.operators.profiles import complete_profiles, min_support, profile_aggregates
 from paneltide.operators.tier_model import TierModel
@@ -58,6 +59,25 @@ def clustering_stream(records: DataFrame, store: ParquetResultStore, checkpoint:
     return run_stream(records, ClusteringJob(store, spec, on_error), checkpoint, trigger)
 
 
+def tier_tagging_stream(records: DataFrame, assignments: DataFrame, store: ParquetResultStore, checkpoint: str,
+                        trigger: str | None = None) -> StreamingQuery:
+    """Store every decoded record with the tier its country was last stored under when it was published.
+
+    ``assignments`` is the table of stored tiers, whose write times are UTC.
+    A record's answer depends on its own time alone, not on its micro-batch.
+    """
+    written = F.to_timestamp(F.concat(F.col("processing_time").cast("string"), F.lit("Z")))
+
+    def tag(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch, keep=("partition", "offset", "timestamp")).drop("population", "gdp", "co2_per_capita")
+        tagged = latest_before(
+            decoded, assignments.withColumn("_written", written), ["country", "iso_code"], "timestamp", "_written", ["batch_id", "id"],
+            {"cluster": "cluster", "stored_batch_id": "batch_id", "stored_at": "processing_time"})
+        store.write_batch("tagged", int(batch_id), tagged)
+
+    return run_stream(records, tag, checkpoint, trigger)
+
+
 def ingest_stream(records: DataFrame, store: ParquetResultStore, checkpoint: str,
                   trigger: str | None = None) -> StreamingQuery:
     """Append decoded records to ``panel`` and dropped ones to ``quarantine``, exactly once."""
