@@ -65,8 +65,8 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage that repeats within or across the documents, and which copies can be removed."""
-    return passages.repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Every passage of 50 words or more that repeats across the documents, and which copies can be removed."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:

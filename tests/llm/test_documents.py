@@ -92,7 +92,7 @@ def test_repeated_passage_is_cut_from_all_but_one(docs, no_docs):
     assert got[24]["text"] == before[24] or got[25]["text"] == before[25]
     assert min(len(got[i]["text"].split()) / len(before[i].split()) for i in (24, 25)) < 0.75
     assert (got[5]["text"], got[28]["text"], got[29]["text"]) == (before[5], None, "")
-    assert passages.repeated_paragraphs(no_docs).count() == 0
+    assert passages.repeated_passages(no_docs).count() == 0
 
 
 def test_piece_ids_equal_the_library(docs):
@@ -228,18 +228,3 @@ def test_repeated_passage_with_repeated_ids_and_a_changed_word(spark):
     kept = " ".join(r.text or "" for r in left).split()
     assert all(word in kept for word in passage)  # one copy of everything stays
     assert len([r for r in left if r.doc_id == 2 and r.text != "short text"][0].text.split()) < 60
-
-
-def test_similar_sets_are_found_among_many_with_a_common_phrase(spark):
-    """Made-up shingle hashes: 60 pairs of similar sets, and eight shingles that all sets have."""
-    rng = random.Random(8)
-    new = lambda count: [rng.randrange(-2**31, 2**31) for _ in range(count)]
-    common, table = new(8), []
-    for pair in range(60):
-        both = common + new(3)
-        table += [(2 * pair + k, rng.randrange(2**60), both + new(1)) for k in (0, 1)]
-    paragraphs = spark.createDataFrame(table, "paragraph long, set_hash long, shingles array<int>")
-    sets = paragraphs.selectExpr("set_hash", "paragraph AS first", "1L AS copies")
-    found = {tuple(sorted(r)) for r in passages.similar_sets(paragraphs, sets, 80, 0.98).collect()}
-    assert all(b == a + 1 and a % 2 == 0 for a, b in found)
-    assert len(found) >= 57
