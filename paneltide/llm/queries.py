@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneltide.llm import (
-    byte_network, language_model, packing, passages, pieces, quality, sharding, shingle_join, token_totals, vector_links, warc,
+    byte_network, language_model, packing, passages, pieces, quality, sharding, shingle_join, vector_links, warc,
 )
 from paneltide.session import read_table, scratch_path
 
@@ -69,13 +69,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
 
 
-def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, after all documents are inserted."""
-    totals = token_totals.TokenTotals(spark, scratch_path(spark, "token-totals"))
-    totals.commit(0, inserted=token_totals.count_tokens(read_table(spark, data_dir, "documents"), "byte_bpe_50k"))
-    return totals.totals()
-
-
 def byte_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document by its bytes alone; labels of a quarter of the ids stay unseen for a fair test."""
     docs = read_table(spark, data_dir, "documents")

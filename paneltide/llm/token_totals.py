@@ -1,12 +1,15 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
 Totals are sums, so a batch of inserted, deleted and recounted documents is
-stored as one signed row for each group.  A batch has a folder of its own;
-committing it again replaces that folder, so a repeated commit counts once.
+stored as one signed row for each group.  Every commit writes a folder of its own
+and, once that is complete, a line in the list of commits.  Of each batch the last
+commit counts, so a repeated one counts once and a failed one not at all.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,13 +42,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, rank_file: str | None = None)
 class TokenTotals:
     """Totals in a folder, changed by batches."""
 
-    SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
+    CHANGES = "source string, lang string, tokenizer string, documents long, tokens long, folder string"
+    COMMITS = "batch long, folder string, at long"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
     def commit(self, batch: int, inserted: DataFrame | None = None, deleted: DataFrame | None = None, revised: DataFrame | None = None) -> None:
-        """Apply a batch of changes; the same ``batch`` number replaces what it stored before.
+        """Apply a batch of changes; the same ``batch`` number replaces what it stored before, once all is written.
 
         All tables have the ``GROUP`` columns and ``tokens``; ``revised`` also
         has ``old_tokens``.  A null count is 0, and a null group is a group.
@@ -63,9 +67,15 @@ class TokenTotals:
         for more in changes[1:]:
             rows = rows.unionByName(more)
         rows = rows.groupBy(*GROUP).agg(F.sum("documents").cast("long").alias("documents"), F.sum("tokens").cast("long").alias("tokens"))
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch)}")
+        folder, at = uuid.uuid4().hex, time.time_ns()
+        rows.write.parquet(f"{self.path}/changes/folder={folder}")
+        self.spark.createDataFrame([(int(batch), folder, at)], self.COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def totals(self) -> DataFrame:
-        """Documents and tokens of each group that has any."""
-        rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/batch=*")
+        """Documents and tokens of each group that has any; none before the first commit."""
+        commits = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
+        if not commits.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(commits):
+            return self.spark.createDataFrame([], self.CHANGES).drop("folder")
+        last = self.spark.read.schema(self.COMMITS).parquet(f"{self.path}/commits").groupBy("batch").agg(F.max_by("folder", "at").alias("folder"))
+        rows = self.spark.read.schema(self.CHANGES).parquet(f"{self.path}/changes").join(last, "folder", "left_semi")
         return rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0 OR tokens <> 0")

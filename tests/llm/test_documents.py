@@ -212,6 +212,15 @@ def test_token_totals_follow_changes(docs, spark, tmp_path):
     sums = totals.totals().agg(F.sum("documents"), F.sum("tokens")).first()
     whole = counted.agg(F.count("*"), F.sum("tokens")).first()
     assert tuple(sums) == (whole[0] - 1, whole[1] - first.first()["tokens"] + 5)
+    broken = counted.withColumn("tokens", F.when(F.col("doc_id") == 3, F.raise_error(F.lit("lost"))).otherwise(F.col("tokens")).cast("long"))
+    with pytest.raises(Exception, match="lost"):
+        totals.commit(0, inserted=broken)
+    assert tuple(totals.totals().agg(F.sum("documents"), F.sum("tokens")).first()) == tuple(sums)
+
+
+def test_no_totals_before_the_first_commit(spark, tmp_path):
+    totals = token_totals.TokenTotals(spark, str(tmp_path / "none"))
+    assert totals.totals().count() == 0 and totals.totals().columns == [*token_totals.GROUP, "documents", "tokens"]
 
 
 def test_repeated_passage_with_repeated_ids_and_a_changed_word(spark):
