@@ -30,7 +30,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of near equal bytes, alike in source, language and size."""
     docs = read_table(spark, data_dir, "documents")
     dimensions = {
-        "source": sharding.text_order("source"), "language": sharding.text_order("lang"),
+        "source": F.col("source"), "language": F.col("lang"),
         "size": F.log2(F.coalesce(F.octet_length("text"), F.lit(0)) + 1),
     }
     return sharding.shard_by_kd_tree(docs, dimensions, shards=8).select(

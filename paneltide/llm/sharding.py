@@ -3,27 +3,33 @@
 Every cut is made along the metadata dimension whose values spread widest in
 the part being cut.  The weighted median is found on the cluster: sizes are
 summed in bins of the cut position, and only the bin that holds the median is
-looked at again, more finely.  Rows with equal values are ordered by a hash
-of their id, so a value that many rows share can be cut as well.
+looked at again, more finely.  Rows with equal values are ordered by hashes of
+their text, then their id: copies of a text mostly stay together, and a value or
+a text that many rows share can be cut as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from paneltide.llm.storage import stored
+from paneltide.operators.ranking import with_global_rank
 from paneltide.session import shuffle_partitions
 
 #: A cut position has this many bits: the scaled metadata value, then the hash that orders equal values.
 VALUE_BITS, HASH_BITS = 30, 30
+#: So many of the hash's bits come from the text.
+TEXT_BITS = 18
 BIN_BITS = 10
 
 
-def text_order(column: str) -> Column:
-    """A number that orders texts by their first six bytes, for use as a metadata dimension."""
-    head = F.rpad(F.hex(F.substring(F.coalesce(F.col(column), F.lit("")).cast("binary"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _text_places(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by the place of its value among the distinct ones in order; null comes first."""
+    places = with_global_rank(rows.select(column).distinct(), [F.col(column).asc_nulls_first()], "place")
+    return rows.join(places.withColumnRenamed(column, "value"), F.col(column).eqNullSafe(F.col("value"))).withColumn(
+        column, F.col("place").cast("double")).drop("value", "place")
 
 
 def _small_table(df: DataFrame, names: list[str], rows: list[tuple[int, ...]]) -> DataFrame:
@@ -38,9 +44,10 @@ def shard_by_kd_tree(
     """Put every row into a shard of about equal bytes.
 
     ``docs`` has ``doc_id`` and ``text``; ``dimensions`` are numeric columns
-    over it (null counts as 0).  Give either the number of ``shards`` or
+    (null counts as 0) or text columns over it.  Give either the number of ``shards`` or
     ``target_bytes``, from which it follows.  A document's size is its UTF-8
-    bytes plus 1, so null and empty texts have size 1.
+    bytes plus 1, so null and empty texts have size 1.  Of a text dimension, the
+    order of its distinct values counts.
 
     Returns ``doc_id``, ``size``, ``text_crc32`` (of a null text: 0),
     ``shard`` (from 0) and ``slot`` (the row's place in its shard, without
@@ -52,10 +59,17 @@ def shard_by_kd_tree(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            *(F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)), F.lit(0.0)).alias(n) for n, c in zip(names, dimensions.values())),
-        ).withColumn("order_hash", F.shiftrightunsigned(F.xxhash64("doc_id", "text_crc32"), 64 - HASH_BITS)),
+            *(c.alias(n) for n, c in zip(names, dimensions.values())),
+        ).withColumn("order_hash", F.shiftleft(F.shiftrightunsigned(F.xxhash64("text_crc32", "size"), 64 - TEXT_BITS), HASH_BITS - TEXT_BITS)
+                     + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS + TEXT_BITS)),
         "shard-rows",
     )
+    texts = [n for n in names if isinstance(rows.schema[n].dataType, StringType)]
+    for name in texts:
+        rows = _text_places(rows, name)
+    rows = rows.withColumns({n: F.coalesce(F.nanvl(F.col(n).cast("double"), F.lit(0.0)), F.lit(0.0)) for n in names})
+    if texts:
+        rows = stored(rows, "shard-rows")
     spans = [F.struct(F.min(n).alias("low"), F.max(n).alias("high")).alias(n) for n in names]
     whole = rows.agg(F.sum("size").alias("size"), *spans).first()
     if shards is None:

@@ -220,6 +220,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are similar to one with a smaller ``doc_id``, with all their columns."""
-    gone = stored(similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of similar ones, that with the smallest ``doc_id``, with all its columns.
+
+    Where ids repeat or are null, rows are told apart by numbers of their own,
+    so exactly one row of a group stays.  Texts without words are in no group.
+    """
+    ids = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if ids["rows"] == ids["ids"]:
+        gone = stored(similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+        return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    fields = [f"c{i}" for i in range(len(docs.columns))]  # no column can clash with the row's number
+    rows = stored(docs.toDF(*fields).withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    numbered = rows.select(F.col("row").alias("doc_id"), F.col(fields[docs.columns.index("text")]).alias("text"))
+    groups = similar_documents(numbered, words, percent).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    placed = rows.select("row", F.col(fields[docs.columns.index("doc_id")]).alias("id")).join(groups, "row")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = stored(placed.groupBy("group").agg(first.alias("first")).select("first.row"), "kept-rows")
+    return rows.join(kept, "row", "left_semi").select(fields).toDF(*docs.columns)

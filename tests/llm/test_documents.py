@@ -34,7 +34,7 @@ def texts() -> list[str | None]:
         out.append(" ".join(b[: len(b) // 2]))
     shared = words(99, 90)
     out += [" ".join(words(50, 40) + shared + words(51, 30)), " ".join(words(52, 20) + shared + words(53, 60))]
-    return out + [out[0].upper(), out[0], None, "", "  \n\t ", "one two", "ONE  two", "é漢字👍  x\n\n y ", "a" * 3000, "ab. " * 3000]
+    return out + [out[0].upper(), out[0], None, "", "  \n\t ", "one two", "ONE  two", "é漢字👍  x\n\n y ", "a" * 3000, "ab. " * 3000, "end<|endoftext|>more <|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,17 @@ def test_similar_documents_equal_brute_force(docs, no_docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group)
 
 
+def test_one_row_of_a_group_stays_whatever_its_ids(spark):
+    """Made-up rows: four copies whose ids repeat or are null, two rows without an id, and texts without words."""
+    text = " ".join(words(7, 50))
+    rows = [(1, text, "a"), (1, text, "b"), (None, text, "c"), (2, text + " end", "d"), (None, "other words", "e"), (None, None, "f"), (3, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = shingle_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    found = sorted(r["row"] for r in kept.collect())
+    assert found[0] in "ab" and found[1:] == ["e", "f", "g"]
+
+
 def test_linked_sets_share_a_block_key():
     rng = np.random.default_rng(3)
     bound = shingle_join.SimilarityBound(80)
@@ -115,7 +126,6 @@ def test_piece_ids_of_random_texts():
 
 def test_packing_keeps_every_token(docs, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = packing.pack_documents(docs, capacity=256).collect()
     sequences, documents = {}, {}
     for r in got:
@@ -139,7 +149,7 @@ def test_packing_keeps_every_token(docs, no_docs):
 
 
 def test_shards_have_equal_bytes_and_gapless_slots(docs, no_docs):
-    dimensions = {"source": sharding.text_order("source"), "size": F.octet_length("text")}
+    dimensions = {"source": F.col("source"), "size": F.octet_length("text")}
     some = docs.where("length(text) < 2000 OR text IS NULL")
     many = some.crossJoin(some.sparkSession.range(40)).withColumn("doc_id", F.col("doc_id") * 40 + F.col("id"))
     got = sharding.shard_by_kd_tree(many, dimensions, shards=5).collect()
@@ -154,6 +164,19 @@ def test_shards_have_equal_bytes_and_gapless_slots(docs, no_docs):
     assert sharding.shard_by_kd_tree(no_docs, dimensions, shards=8).count() == 0
 
 
+def test_shards_follow_whole_names_and_keep_copies_together(spark):
+    """Made-up rows: names that differ only at their end, and texts with copies, one of them in a third of all rows."""
+    rows = [(i, "hot" if i % 3 == 0 else f"text {i // 12}", f"source_{'ab'[i % 2]}", None) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, empty string")
+    by_source = sharding.shard_by_kd_tree(docs, {"source": F.col("source"), "empty": F.col("empty")}, shards=2).collect()
+    assert {(r["shard"], r["doc_id"] % 2) for r in by_source} == {(0, 0), (1, 1)}
+    shards, sizes = {}, Counter()
+    for r in sharding.shard_by_kd_tree(docs, {"empty": F.col("empty")}, shards=4).collect():
+        shards.setdefault(rows[r["doc_id"]][1], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert sum(len(s) > 1 for s in shards.values()) <= 4 and max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_language_model_counts_and_gain(docs, no_docs):
     got = rows(language_model.interpolated_scores(docs, F.col("doc_id") % 3 == 1))
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts()]
