@@ -1,22 +1 @@
 """Column expressions shared by the operators; all are Spark built-ins."""
-
-from paneltide.functions.missing import (
-    is_missing,
-    missing_flags,
-    nan_to_null_expr,
-    raw_cell,
-    raw_is_missing,
-    valid_code,
-)
-from paneltide.functions.numeric import round_half_up, to_stored_decimal
-
-__all__ = [
-    "is_missing",
-    "missing_flags",
-    "nan_to_null_expr",
-    "raw_cell",
-    "raw_is_missing",
-    "valid_code",
-    "round_half_up",
-    "to_stored_decimal",
-]

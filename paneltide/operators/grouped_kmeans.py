@@ -84,8 +84,8 @@ class _Table:
     def settle(self, table: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
         """Materialise a pass's table and cut its lineage; also count the rows where ``flag`` holds."""
         if self.small:
-            rows = table.collect()
-            flagged = sum(1 for r in rows if r[flag]) if flag else 0
+            rows = table.toArrow()  # comes back as a local table, without another job
+            flagged = rows.column(flag).to_pylist().count(True) if flag else 0
             return table.sparkSession.createDataFrame(rows, table.schema), flagged
         table = table.checkpoint(eager=True)
         return table, (table.where(F.col(flag)).count() if flag else 0)
@@ -107,9 +107,9 @@ def scale_by_group(points: DataFrame, key: str, features: list[str], names: list
     )
     # One row per group: collected when there are few groups (it is
     # broadcast then anyway), else checkpointed and counted.
-    first = devs.limit(BROADCAST_GROUPS + 1).collect()
-    if len(first) <= BROADCAST_GROUPS:
-        groups = len(first)
+    first = devs.limit(BROADCAST_GROUPS + 1).toArrow()
+    if first.num_rows <= BROADCAST_GROUPS:
+        groups = first.num_rows
         devs = points.sparkSession.createDataFrame(first, devs.schema)
     else:
         devs = devs.checkpoint(eager=True)
@@ -232,14 +232,18 @@ def kmeans_by_group(points: DataFrame, key: str, features: list[str], k: int, or
         empty = scaled.withColumn("cluster", F.lit(None).cast("int")).limit(0)
         return GroupedClustering(empty, spark.createDataFrame([], f"{key} int"), 0)
     table = _Table(groups)
-    work = scaled.select(key, *names, order_col)
-    centers = _seed(work, key, names, k, table)
+    # Every pass reads the scaled points; scaling them again each time would cost another join.
+    work = scaled.select(key, *names, order_col).persist(StorageLevel.MEMORY_AND_DISK)
     passes, unsettled = 0, 0
-    for _ in range(max_iter):
-        centers, unsettled = table.settle(_lloyd_pass(work, centers, key, names, k, order_col, table), "_moved")
-        passes += 1
-        if unsettled == 0:
-            break
+    try:
+        centers = _seed(work, key, names, k, table)
+        for _ in range(max_iter):
+            centers, unsettled = table.settle(_lloyd_pass(work, centers, key, names, k, order_col, table), "_moved")
+            passes += 1
+            if unsettled == 0:
+                break
+    finally:
+        work.unpersist()
     if unsettled:
         raise RuntimeError(f"k-means: {unsettled} groups still moving after {passes} passes")
     final = centers.selectExpr(key, *_centers(k, len(names)), *_ranks(k))

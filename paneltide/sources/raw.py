@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneltide.functions.missing import raw_cell
-from paneltide.spec import PANEL_COLUMNS, RAW_MISSING_TOKENS
+from paneltide.operators.clean import drop_missing_key, period_range, select_columns
+from paneltide.spec import RAW_MISSING_TOKENS
 
 
 def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None,
@@ -97,15 +98,8 @@ def reduce_raw(
     Lines with a missing year are dropped.  Repeated lines stay.  Both
     filters reach the scan as plain predicates on the text columns.
     """
-    panel = typed_panel(raw, tokens)
-    cond = F.col("year").isNotNull()
-    if lo is not None:
-        cond = cond & (F.col("year") >= lo)
-    if hi is not None:
-        cond = cond & (F.col("year") <= hi)
-    if require_code:
-        cond = cond & F.col("iso_code").isNotNull()
-    return panel.where(cond).select(*PANEL_COLUMNS)
+    panel = period_range(typed_panel(raw, tokens), lo, hi)
+    return select_columns(drop_missing_key(panel) if require_code else panel)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
